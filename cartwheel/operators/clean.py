@@ -216,10 +216,16 @@ def clean_customers(df: DataFrame, as_of=DEFAULT_AS_OF, keep: tuple[str, ...] =
     )
 
 
-def flatten_web_events(df: DataFrame, as_of=DEFAULT_AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Shredded web events with an id and a known, non-future time."""
+def flatten_web_events(
+    df: DataFrame, as_of=DEFAULT_AS_OF, keep: tuple[str, ...] = (), with_query: bool = False
+) -> DataFrame:
+    """Shredded web events with an id and a known, non-future time.
+
+    ``keep`` carries source columns along; ``with_query`` also keeps the
+    site-search ``query`` field of the document.
+    """
     out = shred_web_events(df, keep=keep).where(passes(web_event_rules(as_of)))
-    return out.select(*FLAT_EVENT_COLUMNS, *keep)
+    return out.select(*FLAT_EVENT_COLUMNS, *(["query"] if with_query else []), *keep)
 
 
 def with_rejection(df: DataFrame, rules: list[Rule], attr: str = "reason") -> DataFrame:

@@ -8,6 +8,7 @@ survives the loss of any of them. A job never invents a machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,9 +31,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root is None:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that store tables need a shared folder"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that store tables need a shared folder")
+        # A single-machine session has no shared storage to name: its own
+        # scratch folder is the checkpoint folder.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cartwheel-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
