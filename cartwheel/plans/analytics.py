@@ -24,7 +24,7 @@ from cartwheel.operators.clean import (
     web_event_rules,
 )
 from cartwheel.plans.staging import staged_customers, staged_items, staged_orders, staged_products
-from cartwheel.plans.web import deduped_events
+from cartwheel.plans.web import SHREDDED_WEB_EVENTS_SQL, deduped_events
 from cartwheel.sources.tables import (
     CUSTOMER_EXPORT,
     ORDER_LOG,
@@ -222,3 +222,128 @@ def order_status_timeline(spark: SparkSession, root: str) -> DataFrame:
         F.col("_last.status").alias("last_status"),
         "versions",
     )
+
+
+# --- reference SQL (DuckDB, over the landed tables registered as views) ----
+
+
+def _n(col: str) -> str:
+    return f"CASE WHEN {col} IN ('NULL', 'null', '') THEN NULL ELSE {col} END"
+
+
+QUARANTINE_REJECTED_ORDERS_SQL = f"""
+WITH c AS (
+  SELECT _row_id, _version, _action, {_n('order_id')} AS order_id, {_n('customer_id')} AS customer_id,
+         order_date, total_amount FROM order_changes)
+SELECT _row_id, _version, _action, order_id,
+       CASE WHEN order_id IS NULL THEN 'missing_order_id'
+            WHEN customer_id IS NULL THEN 'missing_customer_id'
+            WHEN order_date IS NULL THEN 'missing_order_date'
+            WHEN order_date > TIMESTAMP '2026-10-01 00:00:00' THEN 'future_order_date'
+            WHEN total_amount < 0 THEN 'negative_amount' END AS reason
+FROM c WHERE reason IS NOT NULL
+"""
+
+CLEANING_REJECT_COUNTS_SQL = f"""
+WITH r AS (
+  SELECT 'shop_orders' AS table_name,
+         CASE WHEN {_n('order_id')} IS NULL THEN 'order_id'
+              WHEN {_n('customer_id')} IS NULL THEN 'customer_id'
+              WHEN order_date IS NULL OR order_date > TIMESTAMP '2026-10-01 00:00:00' THEN 'order_date'
+              WHEN total_amount < 0 THEN 'total_amount' END AS rule
+  FROM shop_orders
+  UNION ALL
+  SELECT 'order_lines',
+         CASE WHEN {_n('order_id')} IS NULL THEN 'order_id'
+              WHEN {_n('product_id')} IS NULL THEN 'product_id'
+              WHEN quantity <= 0 THEN 'quantity'
+              WHEN unit_price < 0 THEN 'unit_price' END
+  FROM order_lines
+  UNION ALL
+  SELECT 'catalog',
+         CASE WHEN {_n('product_id')} IS NULL THEN 'product_id' WHEN price < 0 THEN 'price' END
+  FROM catalog
+  UNION ALL
+  SELECT 'shoppers',
+         CASE WHEN {_n('customer_id')} IS NULL THEN 'customer_id'
+              WHEN signup_date > DATE '2026-10-01' THEN 'signup_date' END
+  FROM shoppers
+  UNION ALL
+  SELECT 'web_events',
+         CASE WHEN event_id IS NULL THEN 'event_id'
+              WHEN timestamp IS NULL OR timestamp > TIMESTAMP '2026-10-01 00:00:00' THEN 'timestamp' END
+  FROM (__SHREDDED__))
+SELECT table_name, rule, count(*) AS rejected FROM r WHERE rule IS NOT NULL GROUP BY ALL
+""".replace("__SHREDDED__", SHREDDED_WEB_EVENTS_SQL)
+
+AUDIT_KEYS_SQL = f"""
+WITH c AS (SELECT {_n('customer_id')} AS customer_id FROM shoppers),
+o AS (SELECT {_n('order_id')} AS order_id, {_n('customer_id')} AS customer_id FROM shop_orders),
+p AS (SELECT {_n('product_id')} AS product_id FROM catalog),
+i AS (SELECT {_n('order_id')} AS order_id, {_n('product_id')} AS product_id FROM order_lines)
+SELECT 'customers' AS table_name, 'duplicate_key' AS rule,
+       (SELECT count(*) FROM (SELECT customer_id FROM c WHERE customer_id IS NOT NULL
+                              GROUP BY 1 HAVING count(*) > 1)) AS violations
+UNION ALL SELECT 'orders', 'duplicate_key',
+       (SELECT count(*) FROM (SELECT order_id FROM o WHERE order_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'products', 'duplicate_key',
+       (SELECT count(*) FROM (SELECT product_id FROM p WHERE product_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'order_items', 'duplicate_key',
+       (SELECT count(*) FROM (SELECT order_id, product_id FROM i WHERE order_id IS NOT NULL
+                              AND product_id IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1))
+UNION ALL SELECT 'orders', 'orphan_customer_id',
+       (SELECT count(*) FROM o WHERE customer_id IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM c WHERE c.customer_id = o.customer_id))
+UNION ALL SELECT 'order_items', 'orphan_order_id',
+       (SELECT count(*) FROM i WHERE order_id IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM o WHERE o.order_id = i.order_id))
+UNION ALL SELECT 'order_items', 'orphan_product_id',
+       (SELECT count(*) FROM i WHERE product_id IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM p WHERE p.product_id = i.product_id))
+"""
+
+_CLEAN_CUSTOMERS_WITH_UPDATE_SQL = f"""
+SELECT * FROM (
+  SELECT {_n('customer_id')} AS customer_id, trim({_n('city')}, ' ') AS city,
+         lower(trim({_n('email')}, ' ')) AS email, trim({_n('first_name')}, ' ') AS first_name,
+         trim({_n('last_name')}, ' ') AS last_name, signup_date, CAST(updated_at AS TIMESTAMP) AS updated_at
+  FROM shoppers)
+WHERE customer_id IS NOT NULL AND (signup_date IS NULL OR signup_date <= DATE '2026-10-01')
+"""
+
+LATEST_CUSTOMER_RECORDS_SQL = f"""
+SELECT * FROM ({_CLEAN_CUSTOMERS_WITH_UPDATE_SQL})
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC) = 1
+"""
+
+CUSTOMER_HISTORY_SCD2_SQL = f"""
+SELECT customer_id, city, email, first_name, last_name, signup_date, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) AS valid_to,
+       lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) IS NULL AS is_current
+FROM (SELECT DISTINCT * FROM ({_CLEAN_CUSTOMERS_WITH_UPDATE_SQL}))
+"""
+
+UPSERT_RAW_ORDERS_SQL = f"""
+SELECT * FROM (
+  SELECT {_n('order_id')} AS order_id, {_n('customer_id')} AS customer_id, order_date,
+         {_n('status')} AS status, total_amount, source_file, landed_at FROM shop_orders)
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY landed_at DESC) = 1
+"""
+
+ORDER_STATUS_TIMELINE_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT {_n('order_id')} AS order_id, landed_at, upper(trim({_n('status')}, ' ')) AS status
+  FROM shop_orders)
+SELECT order_id, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+       first(status ORDER BY landed_at ASC, status ASC NULLS FIRST) AS first_status,
+       first(status ORDER BY landed_at DESC, status DESC NULLS LAST) AS last_status,
+       count(DISTINCT landed_at) AS versions
+FROM r GROUP BY order_id
+"""
+
+PRODUCT_ATTRIBUTE_KEYS_SQL = f"""
+SELECT k AS attribute_key, count(DISTINCT product_id) AS product_count
+FROM (SELECT {_n('product_id')} AS product_id, unnest(json_keys(attributes)) AS k
+      FROM catalog WHERE attributes IS NOT NULL)
+WHERE product_id IS NOT NULL GROUP BY k
+"""
