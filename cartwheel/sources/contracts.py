@@ -38,35 +38,36 @@ def _text(name: str, n: int | None, required: bool = False) -> Field:
     return Field(name, "string", required, n)
 
 
-# RAW tables, as declared for the first load.
+# RAW tables: the declared types of the first load. RAW keeps every landed
+# record, so text lengths are not checked here; STAGING checks them.
 RAW_CUSTOMERS = Contract(
     "customers",
     (
-        _text("customer_id", 20, True),
-        _text("city", 40),
-        _text("email", 40),
-        _text("first_name", 40),
-        _text("last_name", 40),
+        _text("customer_id", None, True),
+        _text("city", None),
+        _text("email", None),
+        _text("first_name", None),
+        _text("last_name", None),
         Field("signup_date", "date"),
     ),
 )
 RAW_ORDERS = Contract(
     "orders",
     (
-        _text("order_id", 20, True),
-        _text("customer_id", 20),
+        _text("order_id", None, True),
+        _text("customer_id", None),
         Field("order_date", "timestamp_ntz"),
-        _text("status", 20),
+        _text("status", None),
         Field("total_amount", "decimal(38,2)"),
     ),
 )
 RAW_PRODUCTS = Contract(
     "products",
     (
-        _text("product_id", 20, True),
-        _text("name", 50),
-        _text("category", 30),
-        _text("brand", 30),
+        _text("product_id", None, True),
+        _text("name", None),
+        _text("category", None),
+        _text("brand", None),
         Field("price", "decimal(38,2)"),
         Field("attributes", "variant"),
         Field("tags", "array<variant>"),
@@ -75,8 +76,8 @@ RAW_PRODUCTS = Contract(
 RAW_ORDER_ITEMS = Contract(
     "order_items",
     (
-        _text("order_id", 20),
-        _text("product_id", 20),
+        _text("order_id", None),
+        _text("product_id", None),
         Field("quantity", "bigint"),
         Field("unit_price", "decimal(38,2)"),
     ),
@@ -84,12 +85,14 @@ RAW_ORDER_ITEMS = Contract(
 RAW_WEB_EVENTS = Contract("web_events", (Field("event", "variant"),))
 
 # STAGING tables.
+# Customer emails in the export reach 50 characters, beyond the 40 first
+# declared; STAGING allows the full length of an address.
 STAGING_CUSTOMERS = Contract(
     "customers",
     (
         _text("customer_id", 20, True),
         _text("city", 40),
-        _text("email", 40),
+        _text("email", 254),
         _text("first_name", 40),
         _text("last_name", 40),
         Field("signup_date", "date"),
