@@ -145,8 +145,11 @@ STAGING_WEB_EVENTS = Contract(
 )
 
 
-def enforce_contract(df: DataFrame, contract: Contract) -> DataFrame:
-    """Cast ``df`` to ``contract``; rows that break it make the job fail."""
+def enforce_contract(df: DataFrame, contract: Contract, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cast ``df`` to ``contract``; rows that break it make the job fail.
+
+    ``keep`` names further columns carried along unchecked after the
+    contract's own."""
     cols = []
     for f in contract.fields:
         value = F.col(f"`{f.name}`")
@@ -161,7 +164,7 @@ def enforce_contract(df: DataFrame, contract: Contract) -> DataFrame:
         for bad, message in checks:
             out = F.when(bad, F.raise_error(F.lit(message))) if out is None else out.when(bad, F.raise_error(F.lit(message)))
         cols.append((value if out is None else out.otherwise(value)).alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, *[F.col(k) for k in keep])
 
 
 def write_table(df: DataFrame, path: str, contract: Contract | None = None, mode: str = "overwrite") -> None:
