@@ -233,3 +233,25 @@ def net_changes(
         F.explode(_emit(old_present, new_present, F.col("_first"), F.col("_last"), payload)).alias("_c"),
     )
     return changes.select(*[F.col(f"_c.{c}").alias(c) for c in payload], id_col, F.col(f"_c.{ACTION}"), F.col(f"_c.{IS_UPDATE}"))
+
+
+# Version given to the rows of a stored table when changes are replayed onto
+# it: before any real version.
+BASE_VERSION = -(2**62)
+
+
+def replay_onto(table: DataFrame, changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """``table`` after applying every version of ``changes`` in order.
+
+    The stored rows enter the replay as plain INSERTs of a version before all
+    others, so a key they hold is present with exactly those rows; the result
+    equals ``apply_changes`` version by version, in one pass.
+    """
+    base = table.select(
+        *keys,
+        *values,
+        F.lit("INSERT").alias(ACTION),
+        F.lit(False).alias(IS_UPDATE),
+        F.lit(BASE_VERSION).cast("bigint").alias(VERSION),
+    )
+    return replay_changes(base.unionByName(changes.select(*keys, *values, ACTION, IS_UPDATE, VERSION)), keys, values)

@@ -347,3 +347,10 @@ FROM (SELECT {_n('product_id')} AS product_id, unnest(json_keys(attributes)) AS
       FROM catalog WHERE attributes IS NOT NULL)
 WHERE product_id IS NOT NULL GROUP BY k
 """
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten not-yet-bought products per known customer (implicit-feedback ALS)."""
+    from cartwheel.operators.recommend import recommend_products
+
+    return recommend_products(deduped_events(spark, root), staged_orders(spark, root), staged_items(spark, root))

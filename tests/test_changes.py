@@ -213,3 +213,15 @@ def test_capture_applied_to_before_gives_after(spark, sf001):
     new = diff.where(F.col("_action") == "INSERT").select(*cols)
     rebuilt = before.select(*cols).exceptAll(gone).unionByName(new)
     assert rows_of(rebuilt, cols) == rows_of(after.select(*cols), cols)
+
+
+def test_replay_onto_equals_batches(spark, sf001):
+    from cartwheel.operators.changes import replay_onto
+
+    log = clean_orders(read_table(spark, sf001, "order_changes"))
+    cols = ORDER_KEYS + ORDER_VALUES
+    first = replay_changes(log, ORDER_KEYS, ORDER_VALUES, upto_version=9).checkpoint()
+    later = log.where(F.col("_version") > 9)
+    assert rows_of(replay_onto(first, later, ORDER_KEYS, ORDER_VALUES), cols) == rows_of(
+        replay_changes(log, ORDER_KEYS, ORDER_VALUES), cols
+    )
