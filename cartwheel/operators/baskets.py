@@ -90,3 +90,14 @@ def association_rules(
         F.col("lift").cast("double").alias("lift"),
         F.col("support").cast("double").alias("support"),
     )
+
+
+# --- reference SQL (DuckDB) over STAGING views -------------------------------
+
+BASKET_PAIRS_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM stg_order_items
+           WHERE order_id IN (SELECT order_id FROM stg_orders))
+SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS orders
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+GROUP BY 1, 2 ORDER BY orders DESC, product_a, product_b LIMIT 100
+"""

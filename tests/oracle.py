@@ -8,11 +8,15 @@ from decimal import Decimal
 import duckdb
 
 
-def duckdb_rows(root, sql):
+def duckdb_rows(root, sql, *more):
+    """Run ``sql`` with every ``<name>.parquet`` of ``root`` (and of the extra
+    folders) registered as a view named ``<name>``."""
     con = duckdb.connect()
-    for path in glob.glob(f"{root}/*.parquet"):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for folder in (root, *more):
+        for path in glob.glob(f"{folder}/*.parquet"):
+            name = os.path.basename(path)[: -len(".parquet")]
+            target = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{target}')")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()
 
@@ -35,8 +39,8 @@ def normalised(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
-def assert_same(spark_df, root, sql):
-    cols, expected = duckdb_rows(root, sql)
+def assert_same(spark_df, root, sql, *more):
+    cols, expected = duckdb_rows(root, sql, *more)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols]
     got = normalised(tuple(r) for r in spark_df.collect())
     want = normalised(expected)
