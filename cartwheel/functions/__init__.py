@@ -10,6 +10,7 @@ from cartwheel.functions.events import (
     EVENT_SCHEMA,
     event_fields,
     parse_event_time,
+    parse_events,
 )
 
 __all__ = [
@@ -20,4 +21,5 @@ __all__ = [
     "EVENT_SCHEMA",
     "event_fields",
     "parse_event_time",
+    "parse_events",
 ]

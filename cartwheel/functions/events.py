@@ -7,7 +7,7 @@ field or JSON null as NULL, and matches keys case-sensitively.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -61,23 +61,30 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TIME_PATTERN), bare.try_cast("timestamp_ntz"))
 
 
-def event_fields(doc: Column) -> dict[str, Column]:
-    """Columns of one parsed event document, with null tokens turned into NULL.
+def parse_events(df: DataFrame, column: str = "event", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse each document once into the top-level fields of EVENT_SCHEMA.
 
-    Returns a mapping from output name to column expression; ``timestamp`` is
-    already parsed to timestamp_ntz.
+    The parse runs inside a generator (``inline`` of a one-element array),
+    so filters on the parsed fields stay above it and the document is parsed
+    exactly once per row; a document that does not parse gives a row of
+    NULLs. ``keep`` carries source columns along.
     """
-    parsed = F.from_json(doc, EVENT_SCHEMA)
+    return df.select(F.inline(F.array(F.from_json(F.col(column), EVENT_SCHEMA))), *[F.col(k) for k in keep])
+
+
+def event_fields() -> dict[str, Column]:
+    """Output columns over ``parse_events`` rows, null tokens turned into NULL;
+    ``timestamp`` is parsed to timestamp_ntz."""
     out = {
-        "event_id": null_if_token(parsed["event_id"]),
-        "ip": null_if_token(parsed["context"]["ip"]),
-        "referrer": null_if_token(parsed["context"]["referrer"]),
-        "device": null_if_token(parsed["device"]),
-        "event_type": null_if_token(parsed["event_type"]),
-        "product_id": null_if_token(parsed["product_id"]),
-        "session_id": null_if_token(parsed["session_id"]),
-        "user_id": null_if_token(parsed["user_id"]),
-        "query": null_if_token(parsed["query"]),
+        "event_id": null_if_token(F.col("event_id")),
+        "ip": null_if_token(F.col("context.ip")),
+        "referrer": null_if_token(F.col("context.referrer")),
+        "device": null_if_token(F.col("device")),
+        "event_type": null_if_token(F.col("event_type")),
+        "product_id": null_if_token(F.col("product_id")),
+        "session_id": null_if_token(F.col("session_id")),
+        "user_id": null_if_token(F.col("user_id")),
+        "query": null_if_token(F.col("query")),
     }
-    out["timestamp"] = parse_event_time(null_if_token(parsed["timestamp"]))
+    out["timestamp"] = parse_event_time(null_if_token(F.col("timestamp")))
     return out

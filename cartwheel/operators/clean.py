@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.events import FLAT_EVENT_COLUMNS, event_fields
+from cartwheel.functions.events import FLAT_EVENT_COLUMNS, event_fields, parse_events
 from cartwheel.functions.text import ascii_trim, null_if_token
 
 # The reference time of the cleaning rules: rows dated after it are rejected.
@@ -172,8 +172,8 @@ def shred_web_events(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Also exposes the search ``query`` field; ``keep`` names source columns
     (such as ``landed_at``) to carry along.
     """
-    fields = event_fields(F.col("event"))
-    return df.select(
+    fields = event_fields()
+    return parse_events(df, "event", keep).select(
         *[fields[c].alias(c) for c in FLAT_EVENT_COLUMNS],
         fields["query"].alias("query"),
         *[F.col(k) for k in keep],

@@ -100,6 +100,7 @@ EVENTS = [
     '{"Event_ID": "E9", "timestamp": "2026-09-01T10:15:00"}',
     '{"event_id": 10, "timestamp": "2026-09-01T10:15:00", "product_id": 42}',
     '{"event_id": "E11", "timestamp": "01/09/2026"}',
+    'not a json document',
 ]
 
 
