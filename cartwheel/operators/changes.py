@@ -68,10 +68,12 @@ def _per_key_effects(changes: DataFrame, keys: list[str], values: list[str], by:
 def apply_changes(target: DataFrame, changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Apply one batch of (already cleaned) change rows to ``target``.
 
-    ``target`` has exactly ``keys + values``. The plan is two joins on the key
-    and a union: target rows left-joined to the per-key effect of the batch
-    (delete, overwrite or keep), plus the batch's INSERT rows whose key the
-    target does not hold.
+    ``target`` has exactly ``keys + values``. Target rows are left-joined to
+    the per-key effect of the batch (delete, overwrite or keep); the batch
+    keys the target holds fall out of the same join, so the batch's INSERT
+    rows for the other keys are found by joining two batch-sized inputs. The
+    effects are one row per batch key, so adaptive execution can broadcast
+    them and the target is read without a shuffle.
     """
     effects = _per_key_effects(changes, keys, values, keys)
     matched = target.join(effects, keys, "left")
@@ -83,11 +85,8 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys: list[str], values
         *keys,
         *[F.when(updates == 1, F.col("_new")[v]).otherwise(F.col(v)).alias(v) for v in values],
     )
-    added = (
-        changes.where(_is_insert())
-        .join(target.select(*keys), keys, "left_anti")
-        .select(*keys, *values)
-    )
+    held = matched.where(F.col("_ins").isNotNull()).select(*keys).distinct()
+    added = changes.where(_is_insert()).join(held, keys, "left_anti").select(*keys, *values)
     return current.unionByName(added)
 
 

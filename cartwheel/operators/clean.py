@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.events import FLAT_EVENT_COLUMNS, event_fields, parse_events
 from cartwheel.functions.text import ascii_trim, null_if_token
 
-# The reference time of the cleaning rules: rows dated after it are rejected.
+# The cut-off time of the cleaning rules: rows dated after it are rejected.
 DEFAULT_AS_OF = dt.datetime(2026, 10, 1, 0, 0, 0)
 
 

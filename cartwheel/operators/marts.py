@@ -51,18 +51,21 @@ def top_products(
     anchor: dt.date = DEFAULT_ANCHOR,
     days: int = 30,
     n: int = 20,
+    drop_unmatched: bool = False,
 ) -> DataFrame:
     """The ``n`` (product_id, product_name) groups with the highest revenue over
     orders dated on or after ``anchor - days``, with no upper bound.
 
-    Orders without items form the (NULL, NULL) group; items of unknown products
-    keep their id with a NULL name; repeated product rows each count. Revenue
-    is summed per product id before meeting the product table, and the repeats
-    of a (product_id, name) multiply that sum exactly.
+    Orders without items form the (NULL, NULL) group (left out with
+    ``drop_unmatched``); items of unknown products keep their id with a NULL
+    name; repeated product rows each count. Revenue is summed per product id
+    before meeting the product table, and the repeats of a (product_id, name)
+    multiply that sum exactly.
     """
     cutoff = F.date_sub(F.lit(anchor), days).cast("timestamp_ntz")
     recent = orders.where(F.col("order_date") >= cutoff).select("order_id")
-    pairs = recent.join(items.select("order_id", "product_id", "quantity", "unit_price"), "order_id", "left")
+    how = "inner" if drop_unmatched else "left"
+    pairs = recent.join(items.select("order_id", "product_id", "quantity", "unit_price"), "order_id", how)
     per_product = pairs.groupBy("product_id").agg(F.sum(line_revenue()).alias("_revenue"))
     names = products.groupBy("product_id", F.col("name").alias("product_name")).agg(F.count(F.lit(1)).alias("_copies"))
     ranked = per_product.join(names, "product_id", "left").select(
@@ -134,9 +137,24 @@ def average_basket(orders: DataFrame) -> DataFrame:
 
 
 def dashboard_kpis(orders: DataFrame) -> DataFrame:
-    """Orders on the latest day that has orders, and the mean basket, in one row."""
-    latest = latest_day_orders(orders)
-    return average_basket(orders).join(latest, how="left").select("order_count", "avg_basket")
+    """Orders on the latest day that has orders, and the mean basket, in one row.
+
+    One aggregation per day (distinct orders, amount sum and count), then one
+    global aggregation over the days: the latest day's count, and the mean as
+    total over count, rounded once, half up, to six decimals.
+    """
+    per_day = orders.groupBy(F.to_date("order_date").alias("_day")).agg(
+        F.count_distinct("order_id").alias("_orders"),
+        F.sum("total_amount").alias("_sum"),
+        F.count("total_amount").alias("_n"),
+    )
+    dated = F.col("_day").isNotNull()
+    total = F.sum("_sum").cast("decimal(38,2)")
+    count = F.sum("_n").cast("decimal(38,0)")
+    return per_day.agg(
+        F.max_by(F.when(dated, F.col("_orders")), F.when(dated, F.col("_day"))).alias("order_count"),
+        F.when(count > 0, total / count).cast("decimal(14,6)").alias("avg_basket"),
+    )
 
 
 def recent_daily_revenue(daily: DataFrame, n: int = 14) -> DataFrame:

@@ -354,3 +354,51 @@ def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     from cartwheel.operators.recommend import recommend_products
 
     return recommend_products(deduped_events(spark, root), staged_orders(spark, root), staged_items(spark, root))
+
+
+# --- change pipeline monitoring ----------------------------------------------
+
+
+def change_batch_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per change feed and version: plain inserts, plain deletes, update pairs
+    and the rows the cleaning rules reject, with the commit time. It is the
+    view an operator watches to see what each batch carried into STAGING."""
+    from cartwheel.sources.tables import ORDER_ITEM_LOG
+
+    def report(log: DataFrame, feed: str, rejected) -> DataFrame:
+        is_insert = F.col("_action") == F.lit("INSERT")
+        return log.groupBy("_version").agg(
+            F.lit(feed).alias("feed"),
+            F.max("_committed_at").cast("timestamp_ntz").alias("committed_at"),
+            F.count_if(is_insert & ~F.col("_is_update")).alias("inserts"),
+            F.count_if(~is_insert & ~F.col("_is_update")).alias("deletes"),
+            F.count_if(is_insert & F.col("_is_update")).alias("updates"),
+            F.count_if(rejected.isNotNull()).alias("rejected"),
+        )
+
+    orders = normalise_orders(read_table(spark, root, ORDER_LOG))
+    items = normalise_order_items(read_table(spark, root, ORDER_ITEM_LOG))
+    out = report(orders, "orders", first_failure(order_rules(DEFAULT_AS_OF))).unionByName(
+        report(items, "order_items", first_failure(order_item_rules()))
+    )
+    return out.select(
+        "feed", F.col("_version").alias("version"), "committed_at", "inserts", "deletes", "updates", "rejected"
+    )
+
+
+CHANGE_BATCH_REPORT_SQL = f"""
+SELECT 'orders' AS feed, _version AS version, CAST(max(_committed_at) AS TIMESTAMP) AS committed_at,
+       count_if(_action = 'INSERT' AND NOT _is_update) AS inserts,
+       count_if(_action = 'DELETE' AND NOT _is_update) AS deletes,
+       count_if(_action = 'INSERT' AND _is_update) AS updates,
+       count_if({_n('order_id')} IS NULL OR {_n('customer_id')} IS NULL OR order_date IS NULL
+                OR order_date > TIMESTAMP '2026-10-01 00:00:00' OR total_amount < 0) AS rejected
+FROM order_changes GROUP BY _version
+UNION ALL
+SELECT 'order_items', _version, CAST(max(_committed_at) AS TIMESTAMP),
+       count_if(_action = 'INSERT' AND NOT _is_update),
+       count_if(_action = 'DELETE' AND NOT _is_update),
+       count_if(_action = 'INSERT' AND _is_update),
+       count_if({_n('order_id')} IS NULL OR {_n('product_id')} IS NULL OR quantity <= 0 OR unit_price < 0)
+FROM line_changes GROUP BY _version
+"""

@@ -12,6 +12,7 @@ the lineage, so the plan of batch N does not grow with N.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,13 +136,21 @@ def compute_marts(orders: DataFrame, items: DataFrame, products: DataFrame, cust
     }
 
 
+def write_concurrently(spark: SparkSession, outputs: list[tuple[DataFrame, str]]) -> None:
+    """Write independent tables as concurrent Spark jobs (one driver thread
+    each), skipping folders already complete."""
+    todo = [(df, path) for df, path in outputs if not is_complete(spark, path)]
+    if not todo:
+        return
+    with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+        for future in [pool.submit(lambda d, p: d.write.mode("overwrite").parquet(p), df, path) for df, path in todo]:
+            future.result()
+
+
 def refresh_marts(marts: dict[str, DataFrame], mart_dir: str, version: int, spark: SparkSession) -> None:
     """Store each mart for ``version`` in its own folder; readers pick the
     latest complete folder, so a half-written mart is never visible."""
-    for name, df in marts.items():
-        path = batch_path(f"{mart_dir}/{name}", version)
-        if not is_complete(spark, path):
-            df.write.mode("overwrite").parquet(path)
+    write_concurrently(spark, [(df, batch_path(f"{mart_dir}/{name}", version)) for name, df in marts.items()])
 
 
 def latest_complete(spark: SparkSession, table_dir: str) -> str | None:

@@ -1,5 +1,5 @@
 """A plain-Python, batch-by-batch model of the change merge, used as the
-brute-force reference for the Spark operators."""
+brute-force oracle for the Spark operators."""
 
 from collections import defaultdict
 
