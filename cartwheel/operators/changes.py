@@ -104,14 +104,22 @@ def replay_changes(
     plain DELETE, so its effect is "set N", "set E", "toggle" or nothing, and
     the state after each version follows from the last "set" before it and the
     parity of toggles since. The stored rows of a present key are the INSERTs
-    of the version that last made it present, overwritten by the last update
-    after that. Everything is a per-key window over at most one summary row
-    per (key, version), so the work is one shuffle on the key plus a join.
+    of the version that last made it present, overwritten by the payload of
+    the last update after that.
+
+    The per-(key, version) summary is numeric only, so it aggregates map-side
+    in hash tables (a hot key costs one row per task before the shuffle); the
+    windows then see at most one row per key and version. Payloads are only
+    touched by the final joins: INSERT rows of each key's birth version, and
+    the single update row of its last overwrite.
     """
     if upto_version is not None:
         log = log.where(F.col(VERSION) <= F.lit(upto_version))
-    summary = _per_key_effects(log, keys, values, [*keys, VERSION])
-
+    summary = log.groupBy(*keys, VERSION).agg(
+        F.sum(_is_insert().cast("long")).alias("_ins"),
+        F.max(_is_plain_delete().cast("int")).alias("_del"),
+        F.sum(_is_update_insert().cast("long")).alias("_upd"),
+    )
     has_ins = F.col("_ins") > 0
     has_del = F.col("_del") == 1
     toggle = (has_ins & has_del).cast("long")
@@ -121,17 +129,11 @@ def replay_changes(
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     states = (
         summary.withColumn("_toggles", F.sum(toggle).over(running))
-        .withColumn(
-            "_last_set",
-            F.last(
-                F.when(set_to.isNotNull(), F.struct(set_to.alias("s"), F.col("_toggles").alias("t"))),
-                ignorenulls=True,
-            ).over(running),
-        )
+        .withColumn("_set", F.last(set_to, ignorenulls=True).over(running))
+        .withColumn("_set_at", F.last(F.when(set_to.isNotNull(), F.col("_toggles")), ignorenulls=True).over(running))
         .withColumn(
             "_after",
-            (F.coalesce(F.col("_last_set.s"), F.lit(0)) + F.col("_toggles") - F.coalesce(F.col("_last_set.t"), F.lit(0)))
-            % 2,
+            (F.coalesce(F.col("_set"), F.lit(0)) + F.col("_toggles") - F.coalesce(F.col("_set_at"), F.lit(0))) % 2,
         )
         .withColumn("_before", F.lag("_after", 1, 0).over(ordered))
     )
@@ -144,17 +146,26 @@ def replay_changes(
         states.groupBy(*keys)
         .agg(
             F.max_by("_after", VERSION).alias("_final"),
-            F.max(F.when(birth, F.col(VERSION))).alias(VERSION),
-            F.max(F.when(overwrite, F.struct(F.col(VERSION).alias("v"), F.col("_new").alias("p")))).alias("_last_upd"),
+            F.max(F.when(birth, F.col(VERSION))).alias("_born"),
+            F.max(F.when(overwrite, F.col(VERSION))).alias("_upd_v"),
             F.max(conflict.cast("int")).alias("_conflict"),
         )
         .where(F.when(F.col("_conflict") == 1, F.raise_error(F.lit(CONFLICT_MESSAGE))).otherwise(F.col("_final") == 1))
+        .select(
+            *keys,
+            F.col("_born").alias(VERSION),
+            F.when(F.col("_upd_v") > F.col("_born"), F.col("_upd_v")).alias("_upd_v"),
+        )
+    )
+    inserts = log.where(_is_insert())
+    born = inserts.select(*keys, VERSION, *values).join(per_key, [*keys, VERSION])
+    updates = inserts.where(F.col(IS_UPDATE)).select(
+        *keys, F.col(VERSION).alias("_upd_v"), F.struct(*[F.col(v) for v in values]).alias("_new")
     )
-    born = log.where(_is_insert()).select(*keys, VERSION, *values).join(per_key, [*keys, VERSION])
-    later = F.col("_last_upd.v") > F.col(VERSION)
-    return born.select(
+    rows = born.join(updates, [*keys, "_upd_v"], "left")
+    return rows.select(
         *keys,
-        *[F.when(later, F.col("_last_upd.p")[v]).otherwise(F.col(v)).alias(v) for v in values],
+        *[F.when(F.col("_new").isNotNull(), F.col("_new")[v]).otherwise(F.col(v)).alias(v) for v in values],
     )
 
 
