@@ -201,7 +201,13 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 def upsert_raw_orders(spark: SparkSession, root: str) -> DataFrame:
     """Current RAW orders: per order_id, the row from the latest landed file."""
     raw = raw_orders(spark, root).select(
-        "order_id", "customer_id", "order_date", "status", "total_amount", "source_file", "landed_at"
+        "order_id",
+        "customer_id",
+        "order_date",
+        "status",
+        F.col("total_amount").cast("decimal(38,2)").alias("total_amount"),
+        "source_file",
+        "landed_at",
     )
     return C.latest_records(raw, key="order_id", order="landed_at").select(*raw.columns)
 
@@ -326,7 +332,8 @@ FROM (SELECT DISTINCT * FROM ({_CLEAN_CUSTOMERS_WITH_UPDATE_SQL}))
 UPSERT_RAW_ORDERS_SQL = f"""
 SELECT * FROM (
   SELECT {_n('order_id')} AS order_id, {_n('customer_id')} AS customer_id, order_date,
-         {_n('status')} AS status, total_amount, source_file, landed_at FROM shop_orders)
+         {_n('status')} AS status, CAST(total_amount AS DECIMAL(38, 2)) AS total_amount, source_file, landed_at
+  FROM shop_orders)
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY landed_at DESC) = 1
 """
 

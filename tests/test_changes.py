@@ -225,3 +225,24 @@ def test_replay_onto_equals_batches(spark, sf001):
     assert rows_of(replay_onto(first, later, ORDER_KEYS, ORDER_VALUES), cols) == rows_of(
         replay_changes(log, ORDER_KEYS, ORDER_VALUES), cols
     )
+
+
+kv_row = st.tuples(st.integers(0, 3), st.one_of(st.none(), st.integers(0, 3)))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(kv_row, max_size=6), st.lists(change_row, min_size=1, max_size=8))
+def test_apply_changes_matches_model_on_random_batches(spark, target_rows, changes):
+    from merge_model import merge_batch
+
+    batch = [(k, v, a, u, 2) for k, v, a, u, _ in changes]
+    target = spark.createDataFrame(target_rows, KV_SCHEMA)
+    log = spark.createDataFrame(batch, CHANGE_SCHEMA)
+    dicts = [dict(zip(["k", "v", "_action", "_is_update", "_version"], c)) for c in batch]
+    try:
+        expected = sorted(((r["k"], r["v"]) for r in merge_batch([{"k": k, "v": v} for k, v in target_rows], dicts, ["k"], ["v"])), key=repr)
+    except Conflict:
+        with pytest.raises(Exception, match=CONFLICT_MESSAGE):
+            apply_changes(target, log, ["k"], ["v"]).collect()
+        return
+    assert rows_of(apply_changes(target, log, ["k"], ["v"]), ["k", "v"]) == expected
