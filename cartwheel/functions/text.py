@@ -32,3 +32,10 @@ def nullify_tokens(df: DataFrame, columns: list[str] | None = None) -> DataFrame
             for n in df.columns
         ]
     )
+
+
+def timestamp_ntz_literal(value) -> Column:
+    """A timestamp_ntz literal from a datetime or ISO text, independent of the
+    session and machine time zones."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

@@ -31,6 +31,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.functions.text import timestamp_ntz_literal
+
 ACTION = "_action"
 IS_UPDATE = "_is_update"
 VERSION = "_version"
@@ -173,7 +175,7 @@ def state_as_of(log: DataFrame, at, payload: list[str], id_col: str = ROW_ID) ->
     """Rows as they stood at time ``at``: per identity, the last change committed
     at or before ``at`` (by version, DELETE before INSERT) if it is an INSERT."""
     last = (
-        log.where(F.col(COMMITTED_AT) <= F.lit(at).cast("timestamp_ntz"))
+        log.where(F.col(COMMITTED_AT) <= timestamp_ntz_literal(at))
         .groupBy(id_col)
         .agg(F.max(F.struct(F.col(VERSION), _is_insert().alias("_ins"), *[F.col(c) for c in payload])).alias("_last"))
     )

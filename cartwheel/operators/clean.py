@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.events import FLAT_EVENT_COLUMNS, event_fields, parse_events
-from cartwheel.functions.text import ascii_trim, null_if_token
+from cartwheel.functions.text import ascii_trim, null_if_token, timestamp_ntz_literal
 
 # The cut-off time of the cleaning rules: rows dated after it are rejected.
 DEFAULT_AS_OF = dt.datetime(2026, 10, 1, 0, 0, 0)
@@ -32,7 +32,7 @@ class Rule:
 
 
 def _ts(as_of: dt.datetime | str) -> Column:
-    return F.lit(as_of).cast("timestamp_ntz")
+    return timestamp_ntz_literal(as_of)
 
 
 def _day(as_of: dt.datetime | str) -> Column:

@@ -41,31 +41,64 @@ def funnel_by_product(events: DataFrame) -> DataFrame:
     )
 
 
+def merge_sessions(intervals: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Merge (user_id, session_start, session_end, event_count) intervals into
+    maximal sessions: an interval joins the previous one when it starts at
+    most ``gap_seconds`` after everything before it ended.
+
+    Merging is associative, so sessions built on parts of a user's events
+    (a day, a micro-batch) merge into the sessions of all of them.
+    """
+    order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    reach = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = intervals.withColumn(
+        "_new",
+        (
+            reach.isNull()
+            | (F.timestamp_diff("MICROSECOND", reach, F.col("session_start")) > F.lit(gap_seconds * 1_000_000))
+        ).cast("int"),
+    )
+    grouped = starts.withColumn("_group", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return grouped.groupBy("user_id", "_group").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("event_count").alias("event_count"),
+    ).drop("_group")
+
+
 def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Split each known user's events into sessions.
 
     A session starts at a user's first event and at every event more than
     ``gap_seconds`` after the previous one; equal timestamps stay together.
     Returns one row per session with its index in time order.
+
+    Events are first sessionized per (user, day), so the event-level sort of
+    a very active user is spread over its days; the day-level sessions are
+    then merged per user, which only handles session-sized data.
     """
-    known = events.where(F.col("user_id").isNotNull()).select("user_id", "timestamp")
-    by_time = Window.partitionBy("user_id").orderBy("timestamp")
-    starts = known.withColumn("_prev", F.lag("timestamp").over(by_time)).withColumn(
+    known = events.where(F.col("user_id").isNotNull()).select(
+        "user_id", "timestamp", F.to_date("timestamp").alias("_day")
+    )
+    by_time = Window.partitionBy("user_id", "_day").orderBy("timestamp")
+    prev = F.lag("timestamp").over(by_time)
+    starts = known.withColumn(
         "_start",
-        (
-            F.col("_prev").isNull()
-            | (F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col("timestamp")) > F.lit(gap_seconds * 1_000_000))
-        ).cast("int"),
+        (prev.isNull() | (F.timestamp_diff("MICROSECOND", prev, F.col("timestamp")) > F.lit(gap_seconds * 1_000_000))).cast(
+            "int"
+        ),
     )
-    numbered = starts.withColumn(
-        "session_index",
-        F.sum("_start").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"),
+    local = starts.withColumn(
+        "_local", F.sum("_start").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    return numbered.groupBy("user_id", "session_index").agg(
+    daily = local.groupBy("user_id", "_day", "_local").agg(
         F.min("timestamp").alias("session_start"),
         F.max("timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("event_count"),
     )
+    sessions = merge_sessions(daily.drop("_day", "_local"), gap_seconds)
+    in_order = Window.partitionBy("user_id").orderBy("session_start")
+    return sessions.withColumn("session_index", F.row_number().over(in_order).cast("int"))
 
 
 def session_summary(events: DataFrame) -> DataFrame:
