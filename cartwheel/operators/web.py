@@ -188,14 +188,27 @@ def top_viewed_products(events: DataFrame, n: int = 20) -> DataFrame:
 
 
 def consecutive_view_edges(events: DataFrame) -> DataFrame:
-    """Weighted edges a -> b for consecutive product views within a session."""
+    """Weighted edges a -> b for consecutive product views within a session
+    (ordered by timestamp, then event id); a view followed by the same
+    product adds nothing.
+
+    Views are paired within (session, day), so a long session's sort is
+    spread over its days; the last view of each day is then paired with the
+    first view of the session's next day with views, from one row per
+    (session, day).
+    """
     views = events.where(
         event_type_is("view") & F.col("session_id").isNotNull() & F.col("product_id").isNotNull()
-    ).select("session_id", "timestamp", "event_id", "product_id")
-    order = Window.partitionBy("session_id").orderBy("timestamp", "event_id")
-    steps = views.withColumn("_next", F.lead("product_id").over(order)).where(
-        F.col("_next").isNotNull() & (F.col("_next") != F.col("product_id"))
-    )
-    return steps.groupBy(F.col("product_id").alias("src"), F.col("_next").alias("dst")).agg(
-        F.count(F.lit(1)).cast("double").alias("weight")
-    )
+    ).select("session_id", F.to_date("timestamp").alias("_day"), "timestamp", "event_id", "product_id")
+    within = Window.partitionBy("session_id", "_day").orderBy("timestamp", "event_id")
+    inner = views.select(
+        F.col("product_id").alias("src"), F.lead("product_id").over(within).alias("dst")
+    )
+    point = F.struct("timestamp", "event_id", "product_id")
+    ends = views.groupBy("session_id", "_day").agg(F.min(point).alias("_first"), F.max(point).alias("_last"))
+    days = Window.partitionBy("session_id").orderBy("_day")
+    across = ends.select(
+        F.col("_last.product_id").alias("src"), F.lead("_first").over(days)["product_id"].alias("dst")
+    )
+    steps = inner.unionByName(across).where(F.col("dst").isNotNull() & (F.col("dst") != F.col("src")))
+    return steps.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight"))
