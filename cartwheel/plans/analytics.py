@@ -409,3 +409,8 @@ SELECT 'order_items', _version, CAST(max(_committed_at) AS TIMESTAMP),
        count_if({_n('order_id')} IS NULL OR {_n('product_id')} IS NULL OR quantity <= 0 OR unit_price < 0)
 FROM line_changes GROUP BY _version
 """
+
+
+def refund_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly share of category revenue on returned or cancelled orders."""
+    return P.refund_rate_by_category(staged_orders(spark, root), staged_items(spark, root), staged_products(spark, root))

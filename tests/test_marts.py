@@ -67,6 +67,10 @@ CASES = {
         C.COHORT_RETENTION_MATRIX_SQL,
     ),
     "basket_pairs": (lambda t, c: B.basket_pairs(t["stg_orders"], t["stg_order_items"]), B.BASKET_PAIRS_SQL),
+    "refund_rate_by_category": (
+        lambda t, c: P.refund_rate_by_category(t["stg_orders"], t["stg_order_items"], t["stg_products"]),
+        P.REFUND_RATE_BY_CATEGORY_SQL,
+    ),
 }
 
 
