@@ -395,18 +395,18 @@ def change_batch_report(spark: SparkSession, root: str) -> DataFrame:
 
 CHANGE_BATCH_REPORT_SQL = f"""
 SELECT 'orders' AS feed, _version AS version, CAST(max(_committed_at) AS TIMESTAMP) AS committed_at,
-       count_if(_action = 'INSERT' AND NOT _is_update) AS inserts,
-       count_if(_action = 'DELETE' AND NOT _is_update) AS deletes,
-       count_if(_action = 'INSERT' AND _is_update) AS updates,
-       count_if({_n('order_id')} IS NULL OR {_n('customer_id')} IS NULL OR order_date IS NULL
-                OR order_date > TIMESTAMP '2026-10-01 00:00:00' OR total_amount < 0) AS rejected
+       count_if(coalesce(_action = 'INSERT' AND NOT _is_update, false)) AS inserts,
+       count_if(coalesce(_action = 'DELETE' AND NOT _is_update, false)) AS deletes,
+       count_if(coalesce(_action = 'INSERT' AND _is_update, false)) AS updates,
+       count_if(coalesce({_n('order_id')} IS NULL OR {_n('customer_id')} IS NULL OR order_date IS NULL
+                OR order_date > TIMESTAMP '2026-10-01 00:00:00' OR total_amount < 0, false)) AS rejected
 FROM order_changes GROUP BY _version
 UNION ALL
 SELECT 'order_items', _version, CAST(max(_committed_at) AS TIMESTAMP),
-       count_if(_action = 'INSERT' AND NOT _is_update),
-       count_if(_action = 'DELETE' AND NOT _is_update),
-       count_if(_action = 'INSERT' AND _is_update),
-       count_if({_n('order_id')} IS NULL OR {_n('product_id')} IS NULL OR quantity <= 0 OR unit_price < 0)
+       count_if(coalesce(_action = 'INSERT' AND NOT _is_update, false)),
+       count_if(coalesce(_action = 'DELETE' AND NOT _is_update, false)),
+       count_if(coalesce(_action = 'INSERT' AND _is_update, false)),
+       count_if(coalesce({_n('order_id')} IS NULL OR {_n('product_id')} IS NULL OR quantity <= 0 OR unit_price < 0, false))
 FROM line_changes GROUP BY _version
 """
 

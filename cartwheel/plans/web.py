@@ -126,11 +126,11 @@ FROM ({_DEDUPED_WITH_QUERY_SQL})
 
 FUNNEL_BY_PRODUCT_SQL = f"""
 SELECT product_id,
-       count_if(lower(event_type) = 'view') AS views,
-       count_if(lower(event_type) = 'add_to_cart') AS add_to_carts,
-       count_if(lower(event_type) = 'purchase') AS purchases,
-       CASE WHEN count_if(lower(event_type) = 'view') > 0
-            THEN count_if(lower(event_type) = 'purchase') / count_if(lower(event_type) = 'view') END
+       count_if(coalesce(lower(event_type) = 'view', false)) AS views,
+       count_if(coalesce(lower(event_type) = 'add_to_cart', false)) AS add_to_carts,
+       count_if(coalesce(lower(event_type) = 'purchase', false)) AS purchases,
+       CASE WHEN count_if(coalesce(lower(event_type) = 'view', false)) > 0
+            THEN count_if(coalesce(lower(event_type) = 'purchase', false)) / count_if(coalesce(lower(event_type) = 'view', false)) END
          AS view_to_purchase
 FROM ({DEDUPE_WEB_EVENTS_SQL}) WHERE product_id IS NOT NULL GROUP BY product_id
 """
@@ -168,7 +168,7 @@ FROM ({DEDUPE_WEB_EVENTS_SQL}) WHERE session_id IS NOT NULL GROUP BY device
 
 REFERRER_ATTRIBUTION_SQL = f"""
 SELECT referrer, count(DISTINCT session_id) AS sessions,
-       count_if(lower(event_type) = 'purchase') AS purchases, count(DISTINCT user_id) AS users
+       count_if(coalesce(lower(event_type) = 'purchase', false)) AS purchases, count(DISTINCT user_id) AS users
 FROM ({DEDUPE_WEB_EVENTS_SQL}) GROUP BY referrer
 """
 
@@ -176,7 +176,7 @@ LATE_EVENT_REPORT_SQL = f"""
 WITH d AS (
   SELECT CAST(landed_at AS DATE) AS landing_day, epoch_us(landed_at) - epoch_us(timestamp) AS delay
   FROM ({SHREDDED_WEB_EVENTS_SQL}) WHERE timestamp IS NOT NULL)
-SELECT landing_day, count(*) AS events, count_if(delay > 86400000000) AS late_events,
+SELECT landing_day, count(*) AS events, count_if(coalesce(delay > 86400000000, false)) AS late_events,
        CASE WHEN max(delay) >= 0 THEN max(delay) // 1000000 ELSE -((-max(delay)) // 1000000) END
          AS max_delay_seconds
 FROM d GROUP BY landing_day
