@@ -6,9 +6,11 @@ Each function takes a session and the folder that holds the tables as
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.llm import quality, sharding
+from cartwheel.llm import mixing, packing, quality, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,3 +25,14 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for each document."""
     return quality.judge_documents(_table(spark, folder, "documents"))
+
+
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that the mix of sources takes of each document."""
+    return mixing.mix_documents(_table(spark, folder, "documents"))
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of the tokenised documents' pieces in sequences of 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer)
