@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.llm import mixing, packing, quality, sharding
+from cartwheel.llm import minhash, mixing, packing, quality, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +36,8 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Places of the tokenised documents' pieces in sequences of 2048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.pack_documents(_table(spark, folder, "documents"), tokenizer)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    return minhash.duplicate_classes(_table(spark, folder, "documents"))
