@@ -17,6 +17,7 @@ import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from cartwheel.session import checkpoint_root
 
 SEQUENCE = 2048
 END = 0
-CACHED = 1 << 19
+CACHED = 1 << 20
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long"
 PLACES = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
@@ -67,6 +68,12 @@ class Encoder(dict):
 _UNEVEN_SPACE = re.compile(r" (?:\s|$)")
 
 
+@lru_cache(maxsize=1)
+def encoder_of(path: str) -> Encoder:
+    """One for each worker process, so that its tasks share what has been encoded."""
+    return Encoder(path)
+
+
 def cut(total: int, most: int) -> list[tuple[int, int]]:
     """(start, length) of the pieces of ``total`` ids: full ones, after a first one with the remainder."""
     first = total % most or most
@@ -78,7 +85,7 @@ def document_pieces(documents: DataFrame, tokenizer: str, most: int = SEQUENCE,
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Encoder(tokenizer)
+        encoder = encoder_of(tokenizer)
         last = np.array([end], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
