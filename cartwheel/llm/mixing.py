@@ -191,3 +191,22 @@ def mix_documents(documents: DataFrame, block: int = BLOCK) -> DataFrame:
     checkpoint_root(documents.sparkSession)
     sizes = documents.select("doc_id", "source", word_count(whole("text")).alias("size")).checkpoint()
     return mix_sizes(sizes, block=block).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def repeat_documents(documents: DataFrame, block: int = BLOCK) -> DataFrame:
+    """``documents`` as the mix takes them: each once for every full or started round through its words.
+
+    A document of which the mix takes at least half of another round is
+    repeated once more; one of which it takes less than half is left out.
+    Columns stay as they are. Rows are told apart by doc_id, source and size.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_row")
+    own = documents.select(F.struct("doc_id", "source", word_count(whole("text")).alias("size")).alias("_own"), row)
+    mixed = mix_documents(documents, block).where("size > 0").groupBy(F.struct("doc_id", "source", "size").alias("_own")).agg(
+        F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_times")
+    )
+    return (
+        own.join(mixed.where("_times > 0"), "_own")
+        .select("_row", F.explode(F.sequence(F.lit(1), "_times")))
+        .select("_row.*")
+    )

@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.llm import minhash, mixing, packing, quality, sharding
+from cartwheel.llm import lines, minhash, mixing, packing, quality, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +41,8 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     return minhash.duplicate_classes(_table(spark, folder, "documents"))
+
+
+def dedupe_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that occur earlier in the corpus."""
+    return lines.dedupe_lines(_table(spark, folder, "documents"))
