@@ -13,7 +13,6 @@ numbers the pieces of each length and looks their places up in that plan.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -53,19 +52,20 @@ class Encoder(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
+        """Ids of a space and the chunk."""
+        if not chunk or chunk[0].isspace():
+            raise LookupError
         if len(self) >= CACHED:
             self.clear()
-        self[chunk] = ids = self._ids(chunk)
+        self[chunk] = ids = self._ids(" " + chunk)
         return ids
 
     def encode(self, text: str) -> bytes:
-        if _UNEVEN_SPACE.search(text):
-            return self._ids(text)
         first, *rest = text.split(" ")
-        return self[first] + b"".join([self[" " + chunk] for chunk in rest])
-
-
-_UNEVEN_SPACE = re.compile(r" (?:\s|$)")
+        try:
+            return self._ids(first) + b"".join(map(self.__getitem__, rest))
+        except LookupError:
+            return self._ids(text)
 
 
 @lru_cache(maxsize=1)
