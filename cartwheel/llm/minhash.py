@@ -119,29 +119,28 @@ def band_keys(texts: DataFrame, idf: np.ndarray) -> DataFrame:
     return texts.mapInArrow(keys, "text_key string, band_key long")
 
 
-def candidate_pairs(keys: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts that share a band, each text with two others of its band only.
+def candidate_pairs(keys: DataFrame, leading: bool) -> DataFrame:
+    """Pairs (a, b): in each band every text with the leading one, or else with the last one.
 
-    These are the text of the band that shares most bands with others, which
-    is the likely original of a group of copies, and the one that shares
-    fewest. In bands of up to three texts that is every pair; in larger ones
-    the pairs grow with the texts, not with their square.
+    Texts rank by how many others their bands hold, so that the likely
+    original of a group of copies leads. Pairs grow with the texts of a band,
+    not with their square.
     """
     shared = keys.groupBy("band_key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     members = keys.join(shared, "band_key")
     standing = members.groupBy("text_key").agg(F.sum("_n").alias("_standing"))
     ranked = members.join(standing, "text_key").withColumn("_rank", F.struct("_standing", "text_key"))
-    ends = ranked.groupBy("band_key").agg(F.max("_rank.text_key").alias("_any"), F.max("_rank").alias("_hi"), F.min("_rank").alias("_lo"))
-    pairs = members.join(ends, "band_key").select(
-        F.col("text_key").alias("b"), F.explode(F.array("_hi.text_key", "_lo.text_key")).alias("a")
-    )
+    end = (F.max if leading else F.min)("_rank").alias("_end")
     return (
-        pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        members.join(ranked.groupBy("band_key").agg(end), "band_key")
+        .select(F.least("_end.text_key", "text_key").alias("a"), F.greatest("_end.text_key", "text_key").alias("b"))
+        .where("a != b")
+        .distinct()
     )
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, least: float = SIMILARITY) -> DataFrame:
-    """The pairs whose weighted Jaccard similarity is at least ``least``, as (src, dst)."""
+def element_sets(texts: DataFrame) -> DataFrame:
+    """(text_key, elements): the shingles of each text, packed."""
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,6 +150,12 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, least: fl
                 ["text_key", "elements"],
             )
 
+    return texts.mapInArrow(elements, "text_key string, elements binary")
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, idf: np.ndarray, least: float = SIMILARITY) -> DataFrame:
+    """The pairs whose weighted Jaccard similarity is at least ``least``, as (src, dst)."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -161,8 +166,6 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, least: fl
                 keep.append(both >= least * (weight(one) + weight(other) - both))
             yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    sets = texts.join(needed, "text_key", "left_semi").mapInArrow(elements, "text_key string, elements binary").checkpoint()
     return (
         pairs.join(sets.select(F.col("text_key").alias("a"), F.col("elements").alias("left")), "a")
         .join(sets.select(F.col("text_key").alias("b"), F.col("elements").alias("right")), "b")
@@ -171,6 +174,24 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, least: fl
     )
 
 
+def similar_links(keys: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
+    """Verified links (src, dst) between texts that share a band.
+
+    After the comparison with the leading text of each band, texts not yet
+    in one component with the last text of a band are compared with that.
+    """
+    shared = keys.groupBy("band_key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    needed = keys.join(shared, "band_key", "left_semi").select("text_key").distinct()
+    sets = element_sets(texts.join(needed, "text_key", "left_semi").dropDuplicates(["text_key"])).checkpoint()
+    links = similar_pairs(candidate_pairs(keys, leading=True), sets, idf).checkpoint()
+    known = component_labels(links).checkpoint()
+    apart = candidate_pairs(keys, leading=False)
+    for side in ("a", "b"):
+        apart = apart.join(known.select(F.col("node").alias(side), F.col("component").alias(f"_{side}")), side, "left")
+    apart = apart.where(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("a", "b")
+    return links.unionByName(similar_pairs(apart, sets, idf))
+
+
 def _keyed(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.md5(F.col("text").cast("binary")).alias("text_key"), "text")
 
@@ -187,8 +208,7 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
     texts = keyed.where("text_key IS NOT NULL").select("text_key", "text")
     idf = rarity(texts)
     keys = band_keys(texts, idf).distinct().checkpoint()
-    pairs = candidate_pairs(keys).checkpoint()
-    labels = component_labels(similar_pairs(pairs, texts, idf)).withColumnsRenamed({"node": "text_key"})
+    labels = component_labels(similar_links(keys, texts, idf)).withColumnsRenamed({"node": "text_key"})
     grouped = (
         keyed.select("doc_id", "text_key")
         .join(labels, "text_key", "left")
