@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.llm import lines, minhash, mixing, packing, quality, sharding
+from cartwheel.llm import lines, minhash, mixing, neighbours, packing, passages, quality, sharding, suffixes
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,18 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that occur earlier in the corpus."""
     return lines.dedupe_lines(_table(spark, folder, "documents"))
+
+
+def remove_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 35-word passages that occur anywhere else."""
+    return passages.remove_passages(_table(spark, folder, "documents"))
+
+
+def remove_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 50-byte strings that a smaller doc_id has too."""
+    return suffixes.remove_strings(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"))
