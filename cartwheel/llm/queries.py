@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.llm import lines, minhash, mixing, neighbours, packing, passages, quality, sharding, suffixes
+from cartwheel.llm import lines, minhash, mixing, neighbours, packing, passages, pii, quality, sharding, suffixes
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +61,8 @@ def remove_strings(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors found for every twentieth vector."""
     return neighbours.nearest(_table(spark, folder, "embeddings"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data in every document."""
+    return pii.find_personal_data(_table(spark, folder, "documents"))
