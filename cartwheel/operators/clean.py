@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from cartwheel.functions.events import FLAT_EVENT_COLUMNS, event_fields, parse_events
 from cartwheel.functions.text import ascii_trim, null_if_token, timestamp_ntz_literal
 
-# The cut-off time of the cleaning rules: rows dated after it are rejected.
+# The cut-off time of jobs over the sample shop, whose data ends then. Cleaners
+# themselves reject rows dated after the current time unless given another.
 DEFAULT_AS_OF = dt.datetime(2026, 10, 1, 0, 0, 0)
 
 
@@ -31,15 +32,17 @@ class Rule:
     valid: Column
 
 
-def _ts(as_of: dt.datetime | str) -> Column:
+def _ts(as_of: dt.datetime | str | None) -> Column:
+    if as_of is None:
+        return F.current_timestamp().cast("timestamp_ntz")
     return timestamp_ntz_literal(as_of)
 
 
-def _day(as_of: dt.datetime | str) -> Column:
+def _day(as_of: dt.datetime | str | None) -> Column:
     return F.to_date(_ts(as_of))
 
 
-def order_rules(as_of=DEFAULT_AS_OF) -> list[Rule]:
+def order_rules(as_of=None) -> list[Rule]:
     return [
         Rule("order_id", "missing_order_id", F.col("order_id").isNotNull()),
         Rule("customer_id", "missing_customer_id", F.col("customer_id").isNotNull()),
@@ -73,7 +76,7 @@ def product_rules() -> list[Rule]:
     ]
 
 
-def customer_rules(as_of=DEFAULT_AS_OF) -> list[Rule]:
+def customer_rules(as_of=None) -> list[Rule]:
     return [
         Rule("customer_id", "missing_customer_id", F.col("customer_id").isNotNull()),
         Rule(
@@ -84,7 +87,7 @@ def customer_rules(as_of=DEFAULT_AS_OF) -> list[Rule]:
     ]
 
 
-def web_event_rules(as_of=DEFAULT_AS_OF) -> list[Rule]:
+def web_event_rules(as_of=None) -> list[Rule]:
     return [
         Rule("event_id", "missing_event_id", F.col("event_id").isNotNull()),
         Rule("timestamp", "missing_timestamp", F.col("timestamp").isNotNull()),
@@ -183,7 +186,7 @@ def shred_web_events(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 # --- the cleaners ----------------------------------------------------------
 
 
-def clean_orders(df: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def clean_orders(df: DataFrame, as_of=None) -> DataFrame:
     """Raw orders (or order changes) that pass the order rules, normalised."""
     return normalise_orders(df).where(passes(order_rules(as_of)))
 
@@ -208,7 +211,7 @@ def clean_products(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_customers(df: DataFrame, as_of=DEFAULT_AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
+def clean_customers(df: DataFrame, as_of=None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Trimmed customers (email lower-cased) without a future signup date."""
     out = normalise_customers(df).where(passes(customer_rules(as_of)))
     return out.select(
@@ -217,7 +220,7 @@ def clean_customers(df: DataFrame, as_of=DEFAULT_AS_OF, keep: tuple[str, ...] =
 
 
 def flatten_web_events(
-    df: DataFrame, as_of=DEFAULT_AS_OF, keep: tuple[str, ...] = (), with_query: bool = False
+    df: DataFrame, as_of=None, keep: tuple[str, ...] = (), with_query: bool = False
 ) -> DataFrame:
     """Shredded web events with an id and a known, non-future time.
 

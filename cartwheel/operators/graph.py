@@ -1,11 +1,10 @@
 """Iterative graph operators as DataFrame loops.
 
-Each iteration is a join of the current vertex values with the edges and a
-decomposable aggregation. The driver only sees one or two numbers per
-iteration (a change count, a mass); vertex values stay distributed. The
-lineage is cut with ``DataFrame.checkpoint()`` (reliable, in the session's
-checkpoint folder) every few iterations so plans stay small and a lost
-executor recomputes at most a few iterations.
+Each iteration is a few joins and decomposable aggregations. The driver only
+sees one or two numbers per iteration (a fingerprint of the edges, a mass);
+vertex values stay distributed. Every iteration is written with
+``DataFrame.checkpoint()`` (reliable, in the session's checkpoint folder), so
+the plan stays the same size and a lost executor costs one iteration at most.
 """
 
 from __future__ import annotations
@@ -15,41 +14,73 @@ from pyspark.sql import functions as F
 
 from cartwheel.session import checkpoint_root
 
-CHECKPOINT_EVERY = 8
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Equal for equal sets of edges, whatever their order."""
+    digest = F.xxhash64("src", "dst").cast("decimal(20,0)")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(digest)).first())
 
-def undirected(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
-    """Both directions of every edge, without self loops."""
-    e = edges.select(F.col(a).alias("src"), F.col(b).alias("dst")).where(F.col("src") != F.col("dst"))
-    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
+def _link_larger_to_least(edges: DataFrame) -> DataFrame:
+    """Each node links its larger neighbours to the least node it sees (itself included)."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.min("dst").alias("_least"))
+    return (
+        both.where(F.col("dst") > F.col("src"))
+        .join(least, "src")
+        .select(F.col("dst").alias("src"), F.least("_least", "src").alias("dst"))
+    )
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", max_iterations: int = 100) -> DataFrame:
-    """Label every node with the smallest node id of its connected component.
 
-    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (both
-    directions are taken). Min-label propagation: each round a node takes the
-    smallest label among itself and its neighbours, until no label changes.
-    Returns (node, component).
+def _link_smaller_to_least(edges: DataFrame) -> DataFrame:
+    """Each node links itself and its smaller neighbours to the least of them. ``src > dst`` throughout."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("_least"))
+    moved = edges.join(least, "src").where(F.col("dst") != F.col("_least")).select(
+        F.col("dst").alias("src"), F.col("_least").alias("dst")
+    )
+    return moved.unionByName(least.select("src", F.col("_least").alias("dst"))).distinct()
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node with an edge to another; the component is its least node.
+
+    ``edges`` has ``src`` and ``dst``; direction, repeats, self loops and
+    nulls do not matter. The two star steps alternate until the edges no
+    longer change: each then leads from a node straight to the least node of
+    its component. The number of rounds grows with the logarithm of the
+    longest path, and edges never become more.
     """
     checkpoint_root(edges.sparkSession)
-    graph = undirected(edges).join(nodes.select(F.col(node).alias("src")), "src", "left_semi").join(
-        nodes.select(F.col(node).alias("dst")), "dst", "left_semi"
+    links = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct()
+        .checkpoint()
+    )
+    before = _fingerprint(links)
+    while True:
+        links = _link_smaller_to_least(_link_larger_to_least(links)).checkpoint()
+        after = _fingerprint(links)
+        if after == before:
+            return links.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(
+                links.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
+            )
+        before = after
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -> DataFrame:
+    """Label every node with the smallest node id of its connected component.
+
+    ``nodes`` has a column ``node``; edges to anything else are left out.
+    Returns (node, component), one row per distinct node.
+    """
+    known = nodes.select(F.col(node).alias("node")).distinct()
+    inside = edges.select("src", "dst").join(known.withColumnRenamed("node", "src"), "src", "left_semi").join(
+        known.withColumnRenamed("node", "dst"), "dst", "left_semi"
+    )
+    return known.join(component_labels(inside), "node", "left").select(
+        F.col("node").alias(node), F.coalesce("component", "node").alias("component")
     )
-    graph = graph.checkpoint()
-    labels = nodes.select(F.col(node).alias("v"), F.col(node).alias("label")).distinct().checkpoint()
-    for i in range(max_iterations):
-        offers = graph.join(labels.withColumnRenamed("v", "src"), "src").select(F.col("dst").alias("v"), "label")
-        new = labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label"))
-        new = new.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else new.cache()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "v").where(F.col("label") != F.col("_old")).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.select(F.col("v").alias(node), F.col("label").alias("component"))
 
 
 def pagerank(
@@ -77,7 +108,7 @@ def pagerank(
         return nodes.select(F.col("v").alias("node"), F.lit(0.0).alias("rank"))
     ranks = nodes.select("v", "_has_out", F.lit(1.0 / n).alias("rank"))
     dangling = 1.0 - ranks.where("_has_out").count() / n
-    for i in range(max_iterations):
+    for _ in range(max_iterations):
         flow = ranks.where("_has_out").join(share.withColumnRenamed("src", "v"), "v").groupBy(
             F.col("dst").alias("v")
         ).agg(F.sum(F.col("rank") * F.col("share")).alias("_in"))
@@ -85,12 +116,11 @@ def pagerank(
         new = nodes.join(flow, "v", "left").select(
             "v", "_has_out", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")
         )
-        new = new.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else new.cache()
+        new = new.checkpoint()
         stats = new.join(ranks.select("v", F.col("rank").alias("_old")), "v").agg(
             F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
             F.sum(F.when(~F.col("_has_out"), F.col("rank")).otherwise(F.lit(0.0))).alias("dangling"),
         ).first()
-        ranks.unpersist()
         ranks = new
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tolerance:

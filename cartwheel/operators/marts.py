@@ -188,62 +188,3 @@ def latest_orders(orders: DataFrame, customers: DataFrame, n: int = 20) -> DataF
         F.col("total_amount").alias("order_total_amount"),
         "customer",
     )
-
-
-# --- reference SQL (DuckDB) over STAGING views stg_orders, stg_order_items,
-# stg_products and stg_customers --------------------------------------------
-
-DAILY_REVENUE_SQL = """
-SELECT CAST(o.order_date AS DATE) AS day,
-       CAST(SUM(i.quantity * i.unit_price) AS DECIMAL(38, 2)) AS revenue,
-       COUNT(DISTINCT o.order_id) AS order_count
-FROM stg_orders o LEFT JOIN stg_order_items i ON o.order_id = i.order_id
-GROUP BY 1
-"""
-
-TOP_PRODUCTS_SQL = """
-SELECT i.product_id, p.name AS product_name,
-       CAST(SUM(i.quantity * i.unit_price) AS DECIMAL(38, 2)) AS revenue
-FROM stg_orders o
-LEFT JOIN stg_order_items i ON i.order_id = o.order_id
-LEFT JOIN stg_products p ON p.product_id = i.product_id
-WHERE o.order_date >= TIMESTAMP '2026-08-16 00:00:00'
-GROUP BY 1, 2
-ORDER BY revenue DESC NULLS FIRST, product_id ASC NULLS FIRST, product_name ASC NULLS FIRST
-LIMIT 20
-"""
-
-CUSTOMER_COHORTS_SQL = """
-WITH cohorts AS (
-  SELECT strftime(signup_date, '%Y-%m') AS signup_month, COUNT(DISTINCT customer_id) AS cohort_size
-  FROM stg_customers WHERE signup_date IS NOT NULL GROUP BY 1),
-activity AS (
-  SELECT strftime(c.signup_date, '%Y-%m') AS signup_month, o.customer_id
-  FROM stg_customers c JOIN stg_orders o ON c.customer_id = o.customer_id
-  WHERE c.signup_date IS NOT NULL AND o.order_date IS NOT NULL)
-SELECT c.signup_month, c.cohort_size, COUNT(DISTINCT a.customer_id) AS active_customers,
-       CAST(CAST((2000 * COUNT(DISTINCT a.customer_id) + c.cohort_size) // (2 * c.cohort_size) AS DECIMAL(5, 0)) / 10
-            AS DECIMAL(4, 1)) AS retention_pct
-FROM cohorts c JOIN activity a ON c.signup_month = a.signup_month
-GROUP BY 1, 2
-"""
-
-LATEST_DAY_ORDERS_SQL = """
-SELECT COUNT(DISTINCT order_id) AS order_count FROM stg_orders
-GROUP BY CAST(order_date AS DATE) ORDER BY CAST(order_date AS DATE) DESC LIMIT 1
-"""
-
-RECENT_DAILY_REVENUE_SQL = f"SELECT * FROM ({DAILY_REVENUE_SQL}) ORDER BY day DESC LIMIT 14"
-
-LEADING_PRODUCTS_SQL = f"""
-SELECT * FROM ({TOP_PRODUCTS_SQL})
-ORDER BY revenue DESC NULLS FIRST, product_id ASC NULLS FIRST, product_name ASC NULLS FIRST LIMIT 10
-"""
-
-LATEST_ORDERS_SQL = """
-SELECT o.order_date, o.status AS order_status, o.total_amount AS order_total_amount,
-       c.first_name || ' ' || c.last_name AS customer
-FROM stg_orders o JOIN stg_customers c ON c.customer_id = o.customer_id
-ORDER BY o.order_date DESC, o.order_id ASC, customer ASC NULLS FIRST
-LIMIT 20
-"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import marts as M
-from cartwheel.operators.clean import clean_customers, clean_order_items, clean_orders, clean_products
+from cartwheel.operators.clean import DEFAULT_AS_OF, clean_customers, clean_order_items, clean_orders, clean_products
 from cartwheel.plans.staging import staged_customers, staged_items, staged_orders, staged_products
 from cartwheel.sources.tables import raw_customers, raw_order_items, raw_orders, raw_products
 
@@ -14,7 +14,7 @@ from cartwheel.sources.tables import raw_customers, raw_order_items, raw_orders,
 
 
 def clean_orders_job(spark: SparkSession, root: str) -> DataFrame:
-    return clean_orders(raw_orders(spark, root)).select(
+    return clean_orders(raw_orders(spark, root), DEFAULT_AS_OF).select(
         "order_id", "customer_id", "order_date", "status", "total_amount"
     )
 
@@ -28,7 +28,7 @@ def clean_products_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_customers_job(spark: SparkSession, root: str) -> DataFrame:
-    return clean_customers(raw_customers(spark, root))
+    return clean_customers(raw_customers(spark, root), DEFAULT_AS_OF)
 
 
 # --- marts -------------------------------------------------------------------

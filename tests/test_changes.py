@@ -13,7 +13,7 @@ from cartwheel.operators.changes import (
     replay_changes,
     state_as_of,
 )
-from cartwheel.operators.clean import clean_order_items, clean_orders
+from cartwheel.operators.clean import DEFAULT_AS_OF, clean_order_items, clean_orders
 from cartwheel.plans.staging import ITEM_KEYS, ITEM_VALUES, ORDER_KEYS, ORDER_VALUES
 from cartwheel.sources.tables import read_table
 from merge_model import Conflict, replay
@@ -103,7 +103,7 @@ def _as_dicts(df):
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_replay_matches_sequential_model_on_logs(spark, request, folder):
     root = request.getfixturevalue(folder)
-    orders = clean_orders(read_table(spark, root, "order_changes"))
+    orders = clean_orders(read_table(spark, root, "order_changes"), DEFAULT_AS_OF)
     items = clean_order_items(read_table(spark, root, "line_changes"))
     for log, keys, values in ((orders, ORDER_KEYS, ORDER_VALUES), (items, ITEM_KEYS, ITEM_VALUES)):
         expected = sorted((tuple(r[c] for c in keys + values) for r in replay(_as_dicts(log), keys, values)), key=repr)
@@ -121,7 +121,7 @@ def test_replay_matches_sequential_model_on_logs(spark, request, folder):
 
 
 def test_batch_loop_matches_replay(spark, tiny):
-    log = clean_orders(read_table(spark, tiny, "order_changes")).cache()
+    log = clean_orders(read_table(spark, tiny, "order_changes"), DEFAULT_AS_OF).cache()
     versions = sorted(r[0] for r in log.select("_version").distinct().collect())
     table = spark.createDataFrame([], "order_id string, customer_id string, order_date timestamp_ntz, status string, total_amount decimal(38,2)")
     for v in versions:
@@ -218,7 +218,7 @@ def test_capture_applied_to_before_gives_after(spark, sf001):
 def test_replay_onto_equals_batches(spark, sf001):
     from cartwheel.operators.changes import replay_onto
 
-    log = clean_orders(read_table(spark, sf001, "order_changes"))
+    log = clean_orders(read_table(spark, sf001, "order_changes"), DEFAULT_AS_OF)
     cols = ORDER_KEYS + ORDER_VALUES
     first = replay_changes(log, ORDER_KEYS, ORDER_VALUES, upto_version=9).checkpoint()
     later = log.where(F.col("_version") > 9)

@@ -127,3 +127,13 @@ def test_staging_orders_contract_fails_on_violations(spark):
     ):
         with pytest.raises(Exception):
             enforce_contract(_orders(spark, bad), STAGING_ORDERS).collect()
+
+
+def test_without_a_cut_off_rows_up_to_now_stay(spark):
+    import datetime as dt
+
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = [(f"O{n}", "C1", now + dt.timedelta(days=n), "PAID", 5.0) for n in (-1, 1)]
+    orders = spark.createDataFrame(rows, "order_id string, customer_id string, order_date timestamp_ntz, status string, total_amount double")
+    kept = clean_orders(orders.withColumn("total_amount", F.col("total_amount").cast("decimal(18,2)")))
+    assert [r.order_id for r in kept.collect()] == ["O-1"]

@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cartwheel.operators.graph import connected_components, pagerank
+from cartwheel.operators.graph import component_labels, connected_components, pagerank
 from cartwheel.operators.web import consecutive_view_edges, event_type_is
 from cartwheel.plans import analytics, web
 from cartwheel.plans.staging import staged_customers
@@ -97,3 +97,10 @@ def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([("b", "a"), ("c", "b"), ("d", "c"), ("f", "e")], "src string, dst string")
     got = {r.id: r.component for r in connected_components(nodes, edges).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "e", "f": "e"}
+
+
+def test_components_of_a_long_chain_and_a_hub(spark):
+    chain = spark.range(1000).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    hub = spark.range(2000, 102_000).select(F.lit(102_000).cast("long").alias("src"), F.col("id").alias("dst"))
+    labels = component_labels(chain.unionByName(hub)).groupBy("component").count().collect()
+    assert {(r.component, r["count"]) for r in labels} == {(0, 1001), (2000, 100_001)}

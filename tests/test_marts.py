@@ -1,3 +1,4 @@
+import datetime as dt
 import tempfile
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -29,22 +30,6 @@ def staged(request, spark):
 
 
 CASES = {
-    "daily_revenue": (lambda t, c: M.daily_revenue(t["stg_orders"], t["stg_order_items"]), M.DAILY_REVENUE_SQL),
-    "top_products": (
-        lambda t, c: M.top_products(t["stg_orders"], t["stg_order_items"], t["stg_products"]),
-        M.TOP_PRODUCTS_SQL,
-    ),
-    "customer_cohorts": (lambda t, c: M.customer_cohorts(t["stg_customers"], t["stg_orders"]), M.CUSTOMER_COHORTS_SQL),
-    "latest_day_orders": (lambda t, c: M.latest_day_orders(t["stg_orders"]), M.LATEST_DAY_ORDERS_SQL),
-    "recent_daily_revenue": (
-        lambda t, c: M.recent_daily_revenue(M.daily_revenue(t["stg_orders"], t["stg_order_items"])),
-        M.RECENT_DAILY_REVENUE_SQL,
-    ),
-    "leading_products": (
-        lambda t, c: M.leading_products(M.top_products(t["stg_orders"], t["stg_order_items"], t["stg_products"])),
-        M.LEADING_PRODUCTS_SQL,
-    ),
-    "latest_orders": (lambda t, c: M.latest_orders(t["stg_orders"], t["stg_customers"]), M.LATEST_ORDERS_SQL),
     "revenue_by_category_month": (
         lambda t, c: P.revenue_by_category_month(t["stg_orders"], t["stg_order_items"], t["stg_products"]),
         P.REVENUE_BY_CATEGORY_MONTH_SQL,
@@ -113,3 +98,50 @@ def test_retention_rounds_half_up(spark):
     assert [(r.signup_month, r.cohort_size, r.active_customers, str(r.retention_pct)) for r in rows] == [
         ("2026-01", 80, 23, "28.8")
     ]
+
+
+@pytest.fixture(scope="module")
+def shop(spark):
+    """Three days of a made-up shop: an order without lines, a line without price, an unknown product."""
+    day = lambda n, hour=8: dt.datetime(2026, 9, n, hour)
+    orders = [
+        ("O1", "C1", day(1), "PAID", Decimal("30.00")),
+        ("O2", "C2", day(1, 20), "PAID", Decimal("5.00")),
+        ("O3", "C1", day(2), "SHIPPED", None),
+        ("O4", "C3", day(3), "PAID", Decimal("7.00")),
+    ]
+    items = [("O1", "P1", 2, Decimal("10.00")), ("O1", "P2", 1, Decimal("10.00")), ("O2", "P9", 1, Decimal("5.00")), ("O4", "P1", 3, None)]
+    customers = [("C1", dt.date(2026, 8, 5)), ("C2", dt.date(2026, 8, 9)), ("C3", dt.date(2026, 9, 1)), ("C4", dt.date(2026, 8, 30))]
+    return {
+        "orders": spark.createDataFrame(orders, "order_id string, customer_id string, order_date timestamp_ntz, status string, total_amount decimal(10,2)"),
+        "items": spark.createDataFrame(items, "order_id string, product_id string, quantity int, unit_price decimal(10,2)"),
+        "products": spark.createDataFrame([("P1", "Lamp"), ("P2", "Desk")], "product_id string, name string"),
+        "customers": spark.createDataFrame(
+            [(c, "Ada", c, d) for c, d in customers], "customer_id string, first_name string, last_name string, signup_date date"
+        ),
+    }
+
+
+def test_daily_revenue_by_hand(shop):
+    got = {r.day.day: (r.revenue, r.order_count) for r in M.daily_revenue(shop["orders"], shop["items"]).collect()}
+    assert got == {1: (Decimal("35.00"), 2), 2: (None, 1), 3: (None, 1)}
+
+
+def test_top_products_by_hand(shop):
+    rows = M.top_products(shop["orders"], shop["items"], shop["products"], anchor=dt.date(2026, 9, 15)).collect()
+    assert {(r.product_id, r.product_name, r.revenue) for r in rows} == {
+        ("P1", "Lamp", Decimal("20.00")), ("P2", "Desk", Decimal("10.00")), ("P9", None, Decimal("5.00")), (None, None, None),
+    }
+
+
+def test_customer_cohorts_by_hand(shop):
+    rows = M.customer_cohorts(shop["customers"], shop["orders"]).collect()
+    assert {(r.signup_month, r.cohort_size, r.active_customers, float(r.retention_pct)) for r in rows} == {
+        ("2026-08", 3, 2, 67.0), ("2026-09", 1, 1, 100.0),
+    }
+
+
+def test_latest_orders_by_hand(shop):
+    assert M.latest_day_orders(shop["orders"]).first()["order_count"] == 1
+    rows = M.latest_orders(shop["orders"], shop["customers"]).collect()
+    assert [(r.order_date.day, r.customer) for r in rows] == [(3, "Ada C3"), (2, "Ada C1"), (1, "Ada C2"), (1, "Ada C1")]
