@@ -57,13 +57,24 @@ def _majority(hashes: Column, width: int) -> Column:
     return F.aggregate(hashes, start, add, bits)
 
 
+def _majority_bit_by_bit(hashes: Column) -> Column:
+    """The same for any number of hashes, in one pass for each bit."""
+    ones = lambda b: F.aggregate(
+        hashes, F.lit(0).cast("long"), lambda total, h: total + F.call_function("shiftright", h, b).bitwiseAND(F.lit(1))
+    )
+    add = lambda out, b: out + F.when(
+        ones(b) * 2 > F.size(hashes), F.call_function("shiftleft", F.lit(1).cast("long"), b)
+    ).otherwise(F.lit(0))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(BITS - 1)), F.lit(0).cast("long"), add)
+
+
 def simhash(line: Column) -> Column:
     """63-bit SimHash of the words of a normalised line; counters are as wide as its length asks for."""
     return let(
         F.transform(F.split(line, " "), lambda word: F.xxhash64(word)),
         lambda hashes: F.when(F.size(hashes) < 1 << 8, _majority(hashes, 9))
         .when(F.size(hashes) < 1 << 20, _majority(hashes, 21))
-        .otherwise(_majority(hashes, 63)),
+        .otherwise(_majority_bit_by_bit(hashes)),
     )
 
 
