@@ -171,11 +171,11 @@ def mix_sizes(
             F.col("_whole") * (F.col("_end") - F.col("_begin"))
             + F.greatest(F.least("_end", F.coalesce("_upto", F.lit(0))) - F.col("_begin"), F.lit(0)),
         )
-        .groupBy("source_no", "doc_id", "_at")
+        .groupBy("source_no", "_at", "size")
         .agg(F.sum("taken").alias("taken"))
     )
     return (
-        placed.join(taken, ["source_no", "doc_id", "_at"], "left")
+        placed.join(taken, ["source_no", "_at", "size"], "left")
         .join(targets.select("source_no", "source_size", "target"), "source_no")
         .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
     )
