@@ -137,7 +137,7 @@ def test_top_products_by_hand(shop):
 def test_customer_cohorts_by_hand(shop):
     rows = M.customer_cohorts(shop["customers"], shop["orders"]).collect()
     assert {(r.signup_month, r.cohort_size, r.active_customers, float(r.retention_pct)) for r in rows} == {
-        ("2026-08", 3, 2, 67.0), ("2026-09", 1, 1, 100.0),
+        ("2026-08", 3, 2, 66.7), ("2026-09", 1, 1, 100.0),
     }
 
 
