@@ -14,9 +14,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.text import let, whole
+from cartwheel.llm.steps import stored
+from cartwheel.llm.text import let
 from cartwheel.operators.graph import component_labels
-from cartwheel.session import checkpoint_root
 
 SIMILARITY = 0.8
 BITS = 63
@@ -34,15 +34,31 @@ def _spread(width: int) -> int:
     return sum(1 << at for at in range(0, BITS - width + 1, width))
 
 
+def _count_seven(hashes: Column) -> Column:
+    """For up to seven hashes, how many have each bit: ``c0`` to ``c2`` hold counters of three bits."""
+    ones = F.lit(_spread(3))
+    add = lambda total, h: F.struct(
+        *[(total[f"c{j}"] + F.shiftright(h, j).bitwiseAND(ones)).alias(f"c{j}") for j in range(3)]
+    )
+    return F.aggregate(hashes, F.struct(*[F.lit(0).cast("long").alias(f"c{j}") for j in range(3)]), add)
+
+
 def _majority(hashes: Column, width: int) -> Column:
     """For each of 63 bits, whether more than half of ``hashes`` have it.
 
     Bits are counted side by side: number ``j`` holds counters of ``width``
-    bits for the hash bits j, j + width, j + 2 width and so on.
+    bits, a multiple of three, for the hash bits j, j + width, j + 2 width and
+    so on. Hashes are counted by sevens first, in counters of three bits.
     """
-    ones = F.lit(_spread(width))
-    add = lambda total, h: F.struct(
-        *[(total[f"c{j}"] + F.shiftright(h, j).bitwiseAND(ones)).alias(f"c{j}") for j in range(width)]
+    ones, low = F.lit(_spread(width)), F.lit(7 * _spread(width))
+    add = lambda total, k: let(
+        _count_seven(F.slice(hashes, k, 7)),
+        lambda seven: F.struct(
+            *[
+                (total[f"c{j}"] + F.shiftright(seven[f"c{j % 3}"], j - j % 3).bitwiseAND(low)).alias(f"c{j}")
+                for j in range(width)
+            ]
+        ),
     )
     # A counter reaches its top bit when it and this number exceed half.
     lift = (F.lit(1 << (width - 1)) - F.floor(F.size(hashes) / 2) - 1) * ones
@@ -54,7 +70,7 @@ def _majority(hashes: Column, width: int) -> Column:
         F.shiftright(total["c0"] + lift, width - 1).bitwiseAND(ones),
     )
     start = F.struct(*[F.lit(0).cast("long").alias(f"c{j}") for j in range(width)])
-    return F.aggregate(hashes, start, add, bits)
+    return F.aggregate(F.sequence(F.lit(1), F.size(hashes), F.lit(7)), start, add, bits)
 
 
 def _majority_bit_by_bit(hashes: Column) -> Column:
@@ -104,9 +120,11 @@ def candidate_pairs(lines: DataFrame) -> DataFrame:
         *[F.xxhash64(F.lit(n), block(*one), block(*other)) for n, (one, other) in enumerate(combinations(BLOCKS, 2))]
     )
     members = lines.select("line_key", F.explode(keys).alias("_block"))
-    ends = members.groupBy("_block").agg(
-        F.min("line_key").alias("_lo"), F.max("line_key").alias("_hi"), F.count(F.lit(1)).alias("_n")
-    ).where("_n > 1").checkpoint()
+    ends = stored(
+        members.groupBy("_block")
+        .agg(F.min("line_key").alias("_lo"), F.max("line_key").alias("_hi"), F.count(F.lit(1)).alias("_n"))
+        .where("_n > 1")
+    )
     two = ends.select(F.col("_lo").alias("a"), F.col("_hi").alias("b"))
     more = members.join(ends.where("_n > 2"), "_block").select(
         F.explode(F.array("_lo", "_hi")).alias("a"), F.col("line_key").alias("b")
@@ -121,12 +139,11 @@ def candidate_pairs(lines: DataFrame) -> DataFrame:
 
 def similar_pairs(pairs: DataFrame, lines: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """The pairs whose edit similarity (1 - distance / longer length) reaches ``least``, as (src, dst)."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
-    texts = (
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct())
+    texts = stored(
         lines.select(F.xxhash64("words").alias("line_key"), "words")
         .join(needed, "line_key", "left_semi")
         .dropDuplicates(["line_key"])
-        .checkpoint()
     )
     longer, shorter = F.greatest(F.length("_a"), F.length("_b")), F.least(F.length("_a"), F.length("_b"))
     most = F.floor(longer * (1 - least) + 1e-9).cast("int")
@@ -140,13 +157,11 @@ def similar_pairs(pairs: DataFrame, lines: DataFrame, least: float = SIMILARITY)
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """(row_key, removed): the numbers of the lines to take out of each document that has any."""
-    checkpoint_root(documents.sparkSession)
     lines = corpus_lines(documents)
-    found = lines.select(
-        "row_key", "doc_id", "line_no", F.xxhash64("words").alias("line_key"), simhash(F.col("words")).alias("simhash")
-    ).checkpoint()
+    line_key, bits = F.xxhash64("words").alias("line_key"), simhash(F.col("words")).alias("simhash")
+    found = stored(lines.select("row_key", "doc_id", "line_no", line_key, bits))
     distinct = found.groupBy("line_key").agg(F.min("simhash").alias("simhash"))
-    pairs = candidate_pairs(distinct).checkpoint()
+    pairs = stored(candidate_pairs(distinct))
     labels = component_labels(similar_pairs(pairs, lines)).withColumnRenamed("node", "line_key")
     grouped = found.drop("simhash").join(labels, "line_key", "left").select(
         F.coalesce("component", "line_key").alias("_group"), F.struct("doc_id", "row_key", "line_no").alias("_at")

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.hashing import window_hashes
+from cartwheel.llm.steps import stored
 from cartwheel.llm.text import whole
-from cartwheel.session import checkpoint_root
 
 _PLACE = np.uint64((1 << 30) - 1)
 
@@ -61,7 +61,6 @@ def repeated_runs(
     anchor with their least doc_id, and returns for each the starts (counted
     from its first) of the runs that another one has, or an earlier one.
     """
-    checkpoint_root(documents.sparkSession)
     rows = _rows(documents)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,11 +108,10 @@ def repeated_runs(
     found = rows.select("row_key", "text").mapInArrow(find, "row_key long, anchor long").repartition("anchor")
     shared = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     by_row = found.join(shared, "anchor").groupBy("row_key").agg(F.collect_set("anchor").alias("shared"))
-    pieces = (
+    pieces = stored(
         rows.join(by_row, "row_key")
         .mapInArrow(cut, "row_key long, doc_id long, anchor long, start long, runs int, piece binary")
         .withColumn("piece_key", F.xxhash64("piece"))
-        .checkpoint()
     )
     least = F.min(F.coalesce("doc_id", F.lit(-1))).alias("first_doc")
     merged = pieces.groupBy("anchor", "piece_key", "piece").agg(least)
