@@ -105,7 +105,8 @@ def repeated_runs(
                 out = []
         yield _batch(out)
 
-    found = rows.select("row_key", "text").mapInArrow(find, "row_key long, anchor long").repartition("anchor")
+    # Stored, not shuffled by anchor: an anchor of very many texts is counted before the shuffle and split in the join.
+    found = stored(rows.select("row_key", "text").mapInArrow(find, "row_key long, anchor long"))
     shared = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     by_row = found.join(shared, "anchor").groupBy("row_key").agg(F.collect_set("anchor").alias("shared"))
     pieces = stored(
