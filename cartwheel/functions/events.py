@@ -84,7 +84,7 @@ def event_fields() -> dict[str, Column]:
         "product_id": null_if_token(F.col("product_id")),
         "session_id": null_if_token(F.col("session_id")),
         "user_id": null_if_token(F.col("user_id")),
-        "query": null_if_token(F.col("query")),
+        "query": F.col("query"),  # people do search for "null"
     }
     out["timestamp"] = parse_event_time(null_if_token(F.col("timestamp")))
     return out

@@ -102,7 +102,7 @@ FROM (
          {_json_text_sql('$.session_id')} AS session_id,
          {_json_text_sql('$.user_id')} AS user_id,
          {_json_text_sql('$.timestamp')} AS ts_text,
-         {_json_text_sql('$.query')} AS query,
+         json_extract_string(event, '$.query') AS query,
          CAST(landed_at AS TIMESTAMP) AS landed_at
   FROM web_events)
 """
