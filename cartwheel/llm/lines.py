@@ -9,6 +9,7 @@ first occurrence stays. Everything runs in DataFrame functions.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,8 @@ from cartwheel.operators.graph import component_labels
 
 SIMILARITY = 0.8
 BITS = 63
+#: Bits of a counter of hash bits.
+WIDTH = 21
 #: First bit and number of bits of each block.
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 12), (51, 12))
 
@@ -29,52 +32,8 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
 
 
-def _spread(width: int) -> int:
-    """One bit at the bottom of each counter of ``width`` bits that fits into 63."""
-    return sum(1 << at for at in range(0, BITS - width + 1, width))
-
-
-def _count_seven(hashes: Column) -> Column:
-    """For up to seven hashes, how many have each bit: ``c0`` to ``c2`` hold counters of three bits."""
-    ones = F.lit(_spread(3))
-    add = lambda total, h: F.struct(
-        *[(total[f"c{j}"] + F.shiftright(h, j).bitwiseAND(ones)).alias(f"c{j}") for j in range(3)]
-    )
-    return F.aggregate(hashes, F.struct(*[F.lit(0).cast("long").alias(f"c{j}") for j in range(3)]), add)
-
-
-def _majority(hashes: Column, width: int) -> Column:
-    """For each of 63 bits, whether more than half of ``hashes`` have it.
-
-    Bits are counted side by side: number ``j`` holds counters of ``width``
-    bits, a multiple of three, for the hash bits j, j + width, j + 2 width and
-    so on. Hashes are counted by sevens first, in counters of three bits.
-    """
-    ones, low = F.lit(_spread(width)), F.lit(7 * _spread(width))
-    add = lambda total, k: let(
-        _count_seven(F.slice(hashes, k, 7)),
-        lambda seven: F.struct(
-            *[
-                (total[f"c{j}"] + F.shiftright(seven[f"c{j % 3}"], j - j % 3).bitwiseAND(low)).alias(f"c{j}")
-                for j in range(width)
-            ]
-        ),
-    )
-    # A counter reaches its top bit when it and this number exceed half.
-    lift = (F.lit(1 << (width - 1)) - F.floor(F.size(hashes) / 2) - 1) * ones
-    bits = lambda total: sum(
-        (
-            F.shiftleft(F.shiftright(total[f"c{j}"] + lift, width - 1).bitwiseAND(ones), j)
-            for j in range(1, width)
-        ),
-        F.shiftright(total["c0"] + lift, width - 1).bitwiseAND(ones),
-    )
-    start = F.struct(*[F.lit(0).cast("long").alias(f"c{j}") for j in range(width)])
-    return F.aggregate(F.sequence(F.lit(1), F.size(hashes), F.lit(7)), start, add, bits)
-
-
 def _majority_bit_by_bit(hashes: Column) -> Column:
-    """The same for any number of hashes, in one pass for each bit."""
+    """For each of 63 bits, whether more than half of ``hashes`` have it: any number of them, in one pass for each bit."""
     ones = lambda b: F.aggregate(
         hashes, F.lit(0).cast("long"), lambda total, h: total + F.call_function("shiftright", h, b).bitwiseAND(F.lit(1))
     )
@@ -84,13 +43,37 @@ def _majority_bit_by_bit(hashes: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(BITS - 1)), F.lit(0).cast("long"), add)
 
 
-def simhash(line: Column) -> Column:
-    """63-bit SimHash of the words of a normalised line; counters are as wide as its length asks for."""
-    return let(
-        F.transform(F.split(line, " "), lambda word: F.xxhash64(word)),
-        lambda hashes: F.when(F.size(hashes) < 1 << 8, _majority(hashes, 9))
-        .when(F.size(hashes) < 1 << 20, _majority(hashes, 21))
-        .otherwise(_majority_bit_by_bit(hashes)),
+def _may_overflow(words: Column) -> Column:
+    """Whether a line may have as many words as half of what a counter holds."""
+    return F.length(words) >= 1 << WIDTH
+
+
+def simhashes(lines: DataFrame) -> DataFrame:
+    """(line_key, simhash): the 63-bit SimHash of the words of each of ``lines`` (line_key, words), all distinct.
+
+    Words become rows, and their hash bits are summed side by side: number
+    ``j`` holds counters of 21 bits for the hash bits j, j + 21 and j + 42. All words of a
+    line are in one task, so the sums leave it as one row for each line.
+    """
+    long_line = _may_overflow(F.col("words"))
+    ones = F.lit(sum(1 << at for at in range(0, BITS, WIDTH)))
+    counted = (
+        lines.where(~long_line)
+        .select("line_key", F.explode(F.split("words", " ")).alias("_word"))
+        .select("line_key", F.xxhash64("_word").alias("_hash"))
+        .groupBy("line_key")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.sum(F.shiftright("_hash", j).bitwiseAND(ones)).alias(f"_c{j}") for j in range(WIDTH)],
+        )
+    )
+    # A counter reaches its top bit when it and this number exceed half of the words.
+    lift = (F.lit(1 << (WIDTH - 1)) - F.floor(F.col("_n") / 2) - 1) * ones
+    tops = [F.shiftright(F.col(f"_c{j}") + lift, WIDTH - 1).bitwiseAND(ones) for j in range(WIDTH)]
+    bits = reduce(Column.bitwiseOR, [F.shiftleft(top, j) for j, top in enumerate(tops)])
+    hashes = F.transform(F.split("words", " "), lambda word: F.xxhash64(word))
+    return counted.select("line_key", bits.alias("simhash")).unionByName(
+        lines.where(long_line).select("line_key", let(hashes, _majority_bit_by_bit).alias("simhash"))
     )
 
 
@@ -100,12 +83,12 @@ def _row_key() -> Column:
 
 
 def corpus_lines(documents: DataFrame) -> DataFrame:
-    """(row_key, doc_id, line_no, words): every line with a word, normalised."""
+    """(row_key, doc_id, line_no, line_key, words): every line with a word, normalised."""
     return (
         documents.select(_row_key().alias("row_key"), "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "_line"))
         .withColumn("words", F.explode(F.array(normalised(F.col("_line")))))  # normalised once, before the filter
         .where("words != ''")
-        .select("row_key", "doc_id", "line_no", "words")
+        .select("row_key", "doc_id", "line_no", F.xxhash64("words").alias("line_key"), "words")
     )
 
 
@@ -141,7 +124,7 @@ def similar_pairs(pairs: DataFrame, lines: DataFrame, least: float = SIMILARITY)
     """The pairs whose edit similarity (1 - distance / longer length) reaches ``least``, as (src, dst)."""
     needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct())
     texts = stored(
-        lines.select(F.xxhash64("words").alias("line_key"), "words")
+        lines.select("line_key", "words")
         .join(needed, "line_key", "left_semi")
         .dropDuplicates(["line_key"])
     )
@@ -150,20 +133,18 @@ def similar_pairs(pairs: DataFrame, lines: DataFrame, least: float = SIMILARITY)
     return (
         pairs.join(texts.select(F.col("line_key").alias("a"), F.col("words").alias("_a")), "a")
         .join(texts.select(F.col("line_key").alias("b"), F.col("words").alias("_b")), "b")
-        .where((longer - shorter <= most) & (F.levenshtein("_a", "_b") <= most))
+        .where((longer - shorter <= most) & (F.call_function("levenshtein", "_a", "_b", most) >= 0))
         .select(F.col("a").alias("src"), F.col("b").alias("dst"))
     )
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """(row_key, removed): the numbers of the lines to take out of each document that has any."""
-    lines = corpus_lines(documents)
-    line_key, bits = F.xxhash64("words").alias("line_key"), simhash(F.col("words")).alias("simhash")
-    found = stored(lines.select("row_key", "doc_id", "line_no", line_key, bits))
-    distinct = found.groupBy("line_key").agg(F.min("simhash").alias("simhash"))
-    pairs = stored(candidate_pairs(distinct))
+    lines = stored(corpus_lines(documents))
+    hashed = stored(simhashes(lines.select("line_key", "words").distinct()))
+    pairs = stored(candidate_pairs(hashed))
     labels = component_labels(similar_pairs(pairs, lines)).withColumnRenamed("node", "line_key")
-    grouped = found.drop("simhash").join(labels, "line_key", "left").select(
+    grouped = lines.drop("words").join(labels, "line_key", "left").select(
         F.coalesce("component", "line_key").alias("_group"), F.struct("doc_id", "row_key", "line_no").alias("_at")
     )
     first = grouped.groupBy("_group").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
