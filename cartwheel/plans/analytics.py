@@ -25,6 +25,7 @@ from cartwheel.operators.clean import (
 )
 from cartwheel.plans.staging import staged_customers, staged_items, staged_orders, staged_products
 from cartwheel.plans.web import SHREDDED_WEB_EVENTS_SQL, deduped_events
+from cartwheel.session import work_dir
 from cartwheel.sources.tables import (
     CUSTOMER_EXPORT,
     ORDER_LOG,
@@ -93,8 +94,10 @@ def audit_keys(spark: SparkSession, root: str) -> DataFrame:
 
     def orphans(df: DataFrame, table: str, key: str, ref: DataFrame, ref_key: str) -> DataFrame:
         known = ref.select(F.col(ref_key).alias(key)).where(F.col(key).isNotNull())
-        missing = df.where(F.col(key).isNotNull()).join(known, key, "left_anti")
-        return missing.agg(F.count(F.lit(1)).alias("violations")).select(
+        # Counted per key before the join, so a very common key is one row in it.
+        held = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        missing = held.join(known, key, "left_anti")
+        return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations")).select(
             F.lit(table).alias("table_name"), F.lit(f"orphan_{key}").alias("rule"), "violations"
         )
 
@@ -122,8 +125,21 @@ def latest_customer_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """The stored history of customers after the latest day's versions have arrived.
+
+    The history up to the day before is written first; the versions of the
+    latest day then close the intervals that they follow.
+    """
     rows = clean_customers(read_table(spark, root, CUSTOMER_EXPORT), DEFAULT_AS_OF, keep=("updated_at",))
-    return C.scd2_history(rows.withColumn("updated_at", F.col("updated_at").cast("timestamp_ntz")))
+    rows = rows.withColumn("updated_at", F.col("updated_at").cast("timestamp_ntz"))
+    latest = F.lit(rows.agg(F.max(F.to_date("updated_at"))).first()[0]).cast("date")
+    arrived = F.coalesce(F.to_date("updated_at") >= latest, F.lit(False))
+    folder = work_dir(spark, "customer-history")
+    C.scd2_history(rows.where(~arrived)).write.parquet(f"{folder}/before")
+    before = spark.read.parquet(f"{folder}/before")
+    arrivals = rows.where(arrived).withColumnRenamed("updated_at", "valid_from")
+    C.close_intervals(before, arrivals).select(before.columns).write.parquet(f"{folder}/current")
+    return spark.read.parquet(f"{folder}/current")
 
 
 def cohort_retention_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -198,8 +214,16 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 # --- RAW order files -------------------------------------------------------
 
 
+def merge_landed_orders(current: DataFrame, landed: DataFrame) -> DataFrame:
+    """``current`` with the rows of ``landed`` files that are later than those it has; a replayed file changes nothing."""
+    return C.latest_records(current.unionByName(landed), key="order_id", order="landed_at").select(*current.columns)
+
+
 def upsert_raw_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Current RAW orders: per order_id, the row from the latest landed file."""
+    """Current RAW orders: per order_id, the row from the latest landed file.
+
+    The stored table of all earlier landings takes in the latest one.
+    """
     raw = raw_orders(spark, root).select(
         "order_id",
         "customer_id",
@@ -209,7 +233,12 @@ def upsert_raw_orders(spark: SparkSession, root: str) -> DataFrame:
         "source_file",
         "landed_at",
     )
-    return C.latest_records(raw, key="order_id", order="landed_at").select(*raw.columns)
+    latest = F.lit(raw.agg(F.max("landed_at").cast("string")).first()[0]).cast(raw.schema["landed_at"].dataType)
+    arrived = F.coalesce(F.col("landed_at") >= latest, F.lit(False))
+    folder = work_dir(spark, "current-orders")
+    merge_landed_orders(raw.limit(0), raw.where(~arrived)).write.parquet(f"{folder}/before")
+    merge_landed_orders(spark.read.parquet(f"{folder}/before"), raw.where(arrived)).write.parquet(f"{folder}/current")
+    return spark.read.parquet(f"{folder}/current")
 
 
 def order_status_timeline(spark: SparkSession, root: str) -> DataFrame:

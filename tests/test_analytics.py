@@ -1,3 +1,4 @@
+import datetime as dt
 import itertools
 import math
 from collections import Counter
@@ -70,17 +71,23 @@ def test_frequent_itemsets_and_rules_equal_brute_force(spark, tiny):
         assert np.allclose(got_rules[k], v)
 
 
-def test_forecast_line_is_least_squares(spark, sf001):
+def test_forecast_line_is_least_squares_since_the_first_sale(spark, sf001):
     orders, items = staged_orders(spark, sf001), staged_items(spark, sf001)
-    fc = demand_forecast(orders, items).where("product_id = 'P0000001'").orderBy("forecast_date").collect()
-    history = {r.day: r.units for r in daily_units(orders, items).where("product_id = 'P0000001'").collect()}
-    import datetime as dt
-
-    start = dt.date(2026, 10, 1) - dt.timedelta(days=56)
-    ys = np.array([float(history.get(start + dt.timedelta(days=i), 0)) for i in range(56)])
-    slope, intercept = np.polyfit(np.arange(56.0), ys, 1)
-    for k, r in enumerate(fc, start=1):
-        assert abs(r.units_forecast - max(0.0, intercept + slope * (55 + k))) < 1e-6
+    forecast = demand_forecast(orders, items)
+    sold = daily_units(orders, items).where("day < DATE'2026-10-01'")
+    assert forecast.count() == 14 * sold.select("product_id").distinct().count()
+    history = {r.day: float(r.units) for r in sold.where("product_id = 'P0000001'").collect()}
+    days = (dt.date(2026, 10, 1) - min(history)).days
+    ys = [history.get(min(history) + dt.timedelta(days=i), 0.0) for i in range(days)]
+    slope, intercept = np.polyfit(np.arange(days), ys, 1)
+    rows = forecast.where("product_id = 'P0000001'").orderBy("forecast_date").collect()
+    assert np.allclose([r.units_forecast for r in rows], np.maximum(0, intercept + slope * (days + np.arange(14))))
+
+
+def test_a_product_first_sold_yesterday_keeps_its_units(spark):
+    orders = spark.createDataFrame([("o1", dt.datetime(2026, 9, 30, 12))], "order_id string, order_date timestamp_ntz")
+    items = spark.createDataFrame([("o1", "p", 3)], "order_id string, product_id string, quantity int")
+    assert {r.units_forecast for r in demand_forecast(orders, items).collect()} == {3.0}
 
 
 def test_recommendations_skip_bought_products(spark, tiny):

@@ -1,9 +1,12 @@
 """What jobs store besides their result, and what a failed run leaves behind."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.plans import history, jobs
+from cartwheel.plans import analytics, history, jobs
+from cartwheel.plans.incremental import touched_days
 from cartwheel.sources.tables import WEB_EVENT_FILES, read_table
 
 
@@ -22,6 +25,28 @@ def test_restored_rows_are_stored_as_changes(spark, tiny, tmp_path):
     assert restored.count() == history.table_as_of(spark, tiny, history.LOG_NOW).count() + changes.count()
 
 
+def test_recovery_reports_the_past_row_count(spark, tiny):
+    result = history.order_recovery(spark, tiny, n=5)
+    assert result.past_row_count == history.raw_order_rows(spark, tiny).count()
+    assert result.deleted_changes == result.restored_changes >= 5
+
+
+def test_a_replayed_order_file_changes_nothing(spark, tiny):
+    current = analytics.upsert_raw_orders(spark, tiny)
+    replayed = history.raw_order_rows(spark, tiny).select(current.columns)
+    again = analytics.merge_landed_orders(current, replayed)
+    assert again.exceptAll(current).count() == current.exceptAll(again).count() == 0
+
+
+def test_touched_days_are_the_old_and_new_dates_of_changed_orders(spark):
+    day = lambda n: dt.datetime(2026, 9, n, 8)
+    orders = lambda *rows: spark.createDataFrame(rows, "order_id string, order_date timestamp_ntz")
+    before, after = orders(("a", day(1)), ("b", day(2)), ("c", day(3))), orders(("a", day(4)), ("b", day(2)), ("c", day(3)))
+    ids = lambda *names: spark.createDataFrame([(n,) for n in names], "order_id string")
+    found = touched_days(before, after, ids("a"), ids("c", "unknown")).collect()
+    assert sorted(r.day.day for r in found) == [1, 3, 4]
+
+
 def test_web_events_load_once_after_a_failed_run(spark, tiny, tmp_path, monkeypatch):
     landed, table = read_table(spark, tiny, WEB_EVENT_FILES), f"{tmp_path}/web_events"
     write = jobs.write_table
