@@ -21,7 +21,7 @@ from cartwheel.session import checkpoint_root
 
 DEGREE = 20
 ROUNDS = 3
-BEAM = 160
+BEAM = 320
 GROUP = 256
 PLANTINGS = 3
 EVERY = 20
