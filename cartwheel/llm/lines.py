@@ -1,17 +1,15 @@
 """Remove lines that repeat, exactly or nearly, anywhere in the corpus.
 
-Lines are compared in lower case without punctuation. Each gets a SimHash of
-its words; two lines whose hashes differ in at most three bits agree in at
-least two of five blocks of bits, so lines that share two blocks are compared
-by edit similarity. Similar lines form groups, and of each group only the
-first occurrence stays. Everything runs in DataFrame functions.
+Lines are compared in lower case without punctuation. Lines that share two of
+their eight longest words meet in a block; lines of few words also meet by
+runs of letters. Each line of a block is compared with the first by edit
+similarity.
+Similar lines form groups, and of each group only the first occurrence stays.
+Everything runs in DataFrame functions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +18,10 @@ from cartwheel.llm.text import let
 from cartwheel.operators.graph import component_labels
 
 SIMILARITY = 0.8
-BITS = 63
-#: Bits of a counter of hash bits.
-WIDTH = 21
-#: First bit and number of bits of each block.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 12), (51, 12))
+#: Elements of a line that its keys are made of. Two lines with up to six changed words share two of the eight.
+SKETCH = 8
+#: Lines of so few words are also found by their letters.
+FEW_WORDS = 6
 
 
 def normalised(line: Column) -> Column:
@@ -32,48 +29,42 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
 
 
-def _majority_bit_by_bit(hashes: Column) -> Column:
-    """For each of 63 bits, whether more than half of ``hashes`` have it: any number of them, in one pass for each bit."""
-    ones = lambda b: F.aggregate(
-        hashes, F.lit(0).cast("long"), lambda total, h: total + F.call_function("shiftright", h, b).bitwiseAND(F.lit(1))
+def _distinct_sorted(elements: Column) -> Column:
+    return F.slice(F.sort_array(F.array_distinct(elements)), 1, SKETCH)
+
+
+def _two_of(sketch: Column, family: int) -> Column:
+    """A key for each two elements of ``sketch``; one of up to three elements also has a key for each alone."""
+    alone = F.array(F.lit(-1).cast("long"))
+    pairs = lambda s: F.flatten(
+        F.transform(s, lambda x, i: F.transform(F.slice(s, i + 2, SKETCH + 1), lambda y: F.xxhash64(F.lit(family), x, y)))
     )
-    add = lambda out, b: out + F.when(
-        ones(b) * 2 > F.size(hashes), F.call_function("shiftleft", F.lit(1).cast("long"), b)
-    ).otherwise(F.lit(0))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(BITS - 1)), F.lit(0).cast("long"), add)
+    return let(let(sketch, lambda s: F.when(F.size(s) <= 3, F.concat(alone, s)).otherwise(s)), pairs)
 
 
-def _may_overflow(words: Column) -> Column:
-    """Whether a line may have as many words as half of what a counter holds."""
-    return F.length(words) >= 1 << WIDTH
+def _word_sketch(words: Column) -> Column:
+    """The longest words, which are the rarest, as numbers in a fixed order."""
+    number = lambda w: F.shiftleft((63 - F.least(F.length(w), F.lit(63))).cast("long"), 57).bitwiseOR(
+        F.xxhash64(w).bitwiseAND(F.lit((1 << 57) - 1))
+    )
+    return _distinct_sorted(F.transform(F.split(words, " "), number))
 
 
-def simhashes(lines: DataFrame) -> DataFrame:
-    """(line_key, simhash): the 63-bit SimHash of the words of each of ``lines`` (line_key, words), all distinct.
+def _letter_sketch(words: Column, width: int) -> Column:
+    """Some runs of ``width`` characters, the same ones in similar lines."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(words) - width + 1, F.lit(1)))
+    number = lambda i: F.xxhash64(F.substring(words, i, F.lit(width))).bitwiseAND(F.lit((1 << 62) - 1))
+    return _distinct_sorted(F.transform(starts, number))
 
-    Words become rows, and their hash bits are summed side by side: number
-    ``j`` holds counters of 21 bits for the hash bits j, j + 21 and j + 42. All words of a
-    line are in one task, so the sums leave it as one row for each line.
-    """
-    long_line = _may_overflow(F.col("words"))
-    ones = F.lit(sum(1 << at for at in range(0, BITS, WIDTH)))
-    counted = (
-        lines.where(~long_line)
-        .select("line_key", F.explode(F.split("words", " ")).alias("_word"))
-        .select("line_key", F.xxhash64("_word").alias("_hash"))
-        .groupBy("line_key")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            *[F.sum(F.shiftright("_hash", j).bitwiseAND(ones)).alias(f"_c{j}") for j in range(WIDTH)],
-        )
-    )
-    # A counter reaches its top bit when it and this number exceed half of the words.
-    lift = (F.lit(1 << (WIDTH - 1)) - F.floor(F.col("_n") / 2) - 1) * ones
-    tops = [F.shiftright(F.col(f"_c{j}") + lift, WIDTH - 1).bitwiseAND(ones) for j in range(WIDTH)]
-    bits = reduce(Column.bitwiseOR, [F.shiftleft(top, j) for j, top in enumerate(tops)])
-    hashes = F.transform(F.split("words", " "), lambda word: F.xxhash64(word))
-    return counted.select("line_key", bits.alias("simhash")).unionByName(
-        lines.where(long_line).select("line_key", let(hashes, _majority_bit_by_bit).alias("simhash"))
+
+def block_keys(words: Column) -> Column:
+    """Keys of a normalised line, of which similar lines share at least one."""
+    none = F.array().cast("array<long>")
+    few = F.size(F.split(words, " ")) <= FEW_WORDS
+    return F.concat(
+        _two_of(_word_sketch(words), 0),
+        F.when(few & (F.length(words) < 25), _two_of(_letter_sketch(words, 2), 2)).otherwise(none),
+        F.when(few & (F.length(words) >= 20), _two_of(_letter_sketch(words, 3), 3)).otherwise(none),
     )
 
 
@@ -92,32 +83,23 @@ def corpus_lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(lines: DataFrame) -> DataFrame:
-    """Pairs (a, b) of distinct lines (line_key, simhash) that share two blocks.
-
-    Within a pair of blocks every line meets the least and the greatest key,
-    which is every pair for up to three lines and never a square of them.
-    """
-    block = lambda at, size: F.shiftright("simhash", at).bitwiseAND(F.lit((1 << size) - 1))
-    keys = F.array(
-        *[F.xxhash64(F.lit(n), block(*one), block(*other)) for n, (one, other) in enumerate(combinations(BLOCKS, 2))]
-    )
-    members = lines.select("line_key", F.explode(keys).alias("_block"))
-    ends = stored(
-        members.groupBy("_block")
-        .agg(F.min("line_key").alias("_lo"), F.max("line_key").alias("_hi"), F.count(F.lit(1)).alias("_n"))
-        .where("_n > 1")
-    )
-    two = ends.select(F.col("_lo").alias("a"), F.col("_hi").alias("b"))
-    more = members.join(ends.where("_n > 2"), "_block").select(
-        F.explode(F.array("_lo", "_hi")).alias("a"), F.col("line_key").alias("b")
-    )
-    return (
-        two.unionByName(more)
-        .where("a != b")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
+def block_members(lines: DataFrame) -> DataFrame:
+    """(line_key, n_chars, _block): the blocks of distinct ``lines`` (line_key, words) that hold more than one."""
+    members = stored(
+        lines.select("line_key", F.length("words").alias("n_chars"), F.explode(block_keys(F.col("words"))).alias("_block"))
     )
+    shared = members.groupBy("_block").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_block")
+    return stored(members.join(shared, "_block"))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def leading_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each line of a block with the one of least key."""
+    ends = members.groupBy("_block").agg(F.min("line_key").alias("a"))
+    return _ordered(members.join(ends, "_block").select("a", F.col("line_key").alias("b")))
 
 
 def similar_pairs(pairs: DataFrame, lines: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -138,12 +120,16 @@ def similar_pairs(pairs: DataFrame, lines: DataFrame, least: float = SIMILARITY)
     )
 
 
+def similar_links(lines: DataFrame) -> DataFrame:
+    """Links (src, dst) between the first line of each block and those similar to it."""
+    members = block_members(lines.select("line_key", "words").dropDuplicates(["line_key"]))
+    return similar_pairs(stored(leading_pairs(members)), lines)
+
+
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """(row_key, removed): the numbers of the lines to take out of each document that has any."""
     lines = stored(corpus_lines(documents))
-    hashed = stored(simhashes(lines.select("line_key", "words").distinct()))
-    pairs = stored(candidate_pairs(hashed))
-    labels = component_labels(similar_pairs(pairs, lines)).withColumnRenamed("node", "line_key")
+    labels = component_labels(similar_links(lines)).withColumnRenamed("node", "line_key")
     grouped = lines.drop("words").join(labels, "line_key", "left").select(
         F.coalesce("component", "line_key").alias("_group"), F.struct("doc_id", "row_key", "line_no").alias("_at")
     )
