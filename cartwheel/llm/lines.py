@@ -3,7 +3,7 @@
 Lines are compared in lower case without punctuation. Lines that share two of
 their eight longest words meet in a block; lines of few words also meet by
 runs of letters. Each line of a block is compared with the first by edit
-similarity.
+similarity, then all lines of the block that are still apart with one another.
 Similar lines form groups, and of each group only the first occurrence stays.
 Everything runs in DataFrame functions.
 """
@@ -102,6 +102,33 @@ def leading_pairs(members: DataFrame) -> DataFrame:
     return _ordered(members.join(ends, "_block").select("a", F.col("line_key").alias("b")))
 
 
+def pairs_apart(members: DataFrame, labels: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """All pairs (a, b) that share a block, are not in one component of ``labels`` yet and may be similar by their lengths.
+
+    Lines of one component need no comparison, so a block of copies of one
+    line costs nothing here.
+    """
+    labelled = members.join(labels.withColumnRenamed("node", "line_key"), "line_key", "left").withColumn(
+        "component", F.coalesce("component", "line_key")
+    )
+    mixed = (
+        labelled.groupBy("_block").agg(F.min("component").alias("_lo"), F.max("component").alias("_hi"))
+        .where("_lo != _hi").select("_block")
+    )
+    open_lines = stored(labelled.join(mixed, "_block"))
+    one, other = open_lines.alias("one"), open_lines.alias("other")
+    alike = F.least("one.n_chars", "other.n_chars") >= F.greatest("one.n_chars", "other.n_chars") * least - 1e-6
+    return _ordered(
+        one.join(
+            other,
+            (F.col("one._block") == F.col("other._block"))
+            & (F.col("one.line_key") < F.col("other.line_key"))
+            & (F.col("one.component") != F.col("other.component"))
+            & alike,
+        ).select(F.col("one.line_key").alias("a"), F.col("other.line_key").alias("b"))
+    )
+
+
 def similar_pairs(pairs: DataFrame, lines: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """The pairs whose edit similarity (1 - distance / longer length) reaches ``least``, as (src, dst)."""
     needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct())
@@ -121,9 +148,11 @@ def similar_pairs(pairs: DataFrame, lines: DataFrame, least: float = SIMILARITY)
 
 
 def similar_links(lines: DataFrame) -> DataFrame:
-    """Links (src, dst) between the first line of each block and those similar to it."""
+    """Links (src, dst) that join all similar lines which share a block."""
     members = block_members(lines.select("line_key", "words").dropDuplicates(["line_key"]))
-    return similar_pairs(stored(leading_pairs(members)), lines)
+    links = stored(similar_pairs(stored(leading_pairs(members)), lines))
+    apart = stored(pairs_apart(members, component_labels(links)))
+    return links.unionByName(similar_pairs(apart, lines))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
