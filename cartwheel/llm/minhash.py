@@ -139,6 +139,24 @@ def candidate_pairs(keys: DataFrame, leading: bool) -> DataFrame:
     )
 
 
+def pairs_apart(keys: DataFrame, labels: DataFrame) -> DataFrame:
+    """All pairs (a, b) of texts that share a band but no component of ``labels`` (node, component)."""
+    labelled = keys.join(labels.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn(
+        "component", F.coalesce("component", "text_key")
+    )
+    mixed_bands = (
+        labelled.groupBy("band_key").agg(F.min("component").alias("_lo"), F.max("component").alias("_hi"))
+        .where("_lo != _hi").select("band_key")
+    )
+    left = labelled.join(mixed_bands, "band_key").checkpoint()
+    other = left.select("band_key", F.col("text_key").alias("b"), F.col("component").alias("_other"))
+    return (
+        left.withColumnRenamed("text_key", "a").join(other, "band_key")
+        .where((F.col("a") < F.col("b")) & (F.col("component") != F.col("_other")))
+        .select("a", "b").distinct()
+    )
+
+
 def element_sets(texts: DataFrame) -> DataFrame:
     """(text_key, elements): the shingles of each text, packed."""
 
@@ -177,8 +195,10 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, idf: np.ndarray, least: flo
 def similar_links(keys: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
     """Verified links (src, dst) between texts that share a band.
 
-    After the comparison with the leading text of each band, texts not yet
-    in one component with the last text of a band are compared with that.
+    Texts are compared with the leading text of each band, then with the last
+    one, which joins most copies at a cost that grows with the texts of a
+    band. All that are still in different components are then compared with
+    one another, so no pair that could join two classes is left out.
     """
     shared = keys.groupBy("band_key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     needed = keys.join(shared, "band_key", "left_semi").select("text_key").distinct()
@@ -189,7 +209,8 @@ def similar_links(keys: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFra
     for side in ("a", "b"):
         apart = apart.join(known.select(F.col("node").alias(side), F.col("component").alias(f"_{side}")), side, "left")
     apart = apart.where(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("a", "b")
-    return links.unionByName(similar_pairs(apart, sets, idf))
+    links = links.unionByName(similar_pairs(apart, sets, idf)).checkpoint()
+    return links.unionByName(similar_pairs(pairs_apart(keys, component_labels(links)), sets, idf))
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
