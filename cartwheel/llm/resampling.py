@@ -57,9 +57,9 @@ def feature_buckets(text: str, split: Split) -> np.ndarray:
     splitter sees each byte as a character, so that offsets are places in UTF-8.
     """
     line = b" ".join(text.encode().translate(_LOWERED).split())
-    found, start, known = [np.zeros(0, np.uint16)], 0, 0
+    found, start, end, known = [np.zeros(0, np.uint16)], 0, 0, 0
     while start < len(line):
-        end = line.find(b" ", start + PART)
+        end = line.find(b" ", max(start + PART, end + 1))
         end = len(line) if end < 0 else end
         buckets, again = _part_buckets(line[start:end], known, split)
         found.append(buckets.astype(np.uint16))

@@ -158,8 +158,8 @@ def near_words(words: DataFrame) -> DataFrame:
     filters = spark.sparkContext.broadcast(word_filters(words.select("word"), layout))
     likely = words.mapInArrow(_candidates(filters, layout), "word string, n long, near string")
     pairs = likely.join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
-    both = F.array(F.struct("word", "near", "near_n"), F.struct(F.col("near"), F.col("word"), F.col("n")))
-    return pairs.select(F.inline(both).alias("word", "near", "near_n"))
+    other = F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    return pairs.select(F.inline(F.array(F.struct("word", "near", "near_n"), other)))
 
 
 def follow_forms(forms: DataFrame) -> DataFrame:
