@@ -40,13 +40,13 @@ class Encoder(dict):
 
     A byte-level tokenizer joins a space to what follows it, so a text may be
     cut before every space that a non-space follows; texts with other spaces
-    are encoded whole.
+    or with names of special tokens are encoded whole.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -61,6 +61,8 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if any(name in text for name in self.special):
+            return self._ids(text)
         first, *rest = text.split(" ")
         try:
             return self._ids(first) + b"".join(map(self.__getitem__, rest))
