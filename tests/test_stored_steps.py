@@ -57,10 +57,10 @@ def test_web_events_load_once_after_a_failed_run(spark, tiny, tmp_path, monkeypa
 
     monkeypatch.setattr(jobs, "write_table", fail_after_writing)
     with pytest.raises(OSError):
-        jobs.sync_web_events_run(spark, landed, table)
+        jobs.sync_web_events_run(spark, landed, table, jobs.DEFAULT_AS_OF)
     monkeypatch.setattr(jobs, "write_table", write)
-    assert jobs.sync_web_events_run(spark, landed, table) == landed.select("source_file").distinct().count()
-    assert jobs.sync_web_events_run(spark, landed, table) == 0
+    assert jobs.sync_web_events_run(spark, landed, table, jobs.DEFAULT_AS_OF) == landed.select("source_file").distinct().count()
+    assert jobs.sync_web_events_run(spark, landed, table, jobs.DEFAULT_AS_OF) == 0
     want = jobs.flatten_web_events(landed, jobs.DEFAULT_AS_OF).count()
     assert jobs._finished_runs(spark, table, "events").count() == want
 
