@@ -99,15 +99,16 @@ def sync_log(
     values: list[str],
     table_dir: str,
     contract: Contract,
-    on_batch: Callable[[int], None] | None = None,
+    before_batch: Callable[[int], None] | None = None,
 ) -> DataFrame:
-    """Apply every version of ``log`` in ascending order, one batch each."""
+    """Apply every version of ``log`` in ascending order, one batch each,
+    after ``before_batch`` has done what must precede that version."""
     table = BatchTable(spark, table_dir, contract)
     cleaned = clean(log)
     for v in table.resume(versions_of(log)):
+        if before_batch is not None:
+            before_batch(v)
         apply_batch(table, cleaned.where(F.col(VERSION) == v), keys, values, v)
-        if on_batch is not None:
-            on_batch(v)
     return table.read()
 
 
@@ -118,9 +119,21 @@ def staging_orders_sync(spark: SparkSession, order_log: DataFrame, table_dir: st
     )
 
 
-def staging_order_items_sync(spark: SparkSession, item_log: DataFrame, table_dir: str) -> DataFrame:
-    """STAGING order items from the item log, merged on (order_id, product_id)."""
-    return sync_log(spark, item_log, clean_order_items, ITEM_KEYS, ITEM_VALUES, table_dir, STAGING_ORDER_ITEMS)
+def staging_order_items_sync(
+    spark: SparkSession, order_log: DataFrame, item_log: DataFrame, job_dir: str, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    """STAGING order items from the item log, merged on (order_id, product_id).
+
+    Before each batch STAGING orders are brought to the same version, so no
+    stored item table is ahead of its orders.
+    """
+
+    def orders_first(version: int) -> None:
+        staging_orders_sync(spark, order_log.where(F.col(VERSION) <= version), f"{job_dir}/orders", as_of)
+
+    return sync_log(
+        spark, item_log, clean_order_items, ITEM_KEYS, ITEM_VALUES, f"{job_dir}/order_items", STAGING_ORDER_ITEMS, orders_first
+    )
 
 
 # --- marts kept current after every batch ---------------------------------
