@@ -1,11 +1,12 @@
+import datetime as dt
 import os
 import tempfile
 from decimal import Decimal
 
 import pytest
 
-from cartwheel.sources.contracts import RAW_ORDERS, STAGING_ORDERS, write_table
-from cartwheel.sources.readers import list_landing, load_csv, load_json_typed, load_json_variant, preview_file
+from cartwheel.sources.contracts import RAW_CUSTOMERS, RAW_ORDERS, STAGING_ORDERS, write_table
+from cartwheel.sources.readers import list_landing, load_csv, load_json_typed, load_json_variant, load_parquet, preview_file
 
 
 def _write(folder, name, text):
@@ -88,3 +89,22 @@ def test_write_table_replace_and_append(spark):
     write_table(df.select(*reversed(df.columns)), path, STAGING_ORDERS, "append")
     back = spark.read.parquet(path)
     assert back.count() == 2 and back.schema["total_amount"].dataType.simpleString() == "decimal(10,2)"
+
+
+def test_load_parquet_by_name(spark, tmp_path):
+    """Columns are found by name and cast; others are left out, and nothing is cleaned."""
+    path = str(tmp_path / "customers.parquet")
+    spark.sql(
+        "SELECT 7 AS extra, '2026-01-02' AS signup_date, 'B ' AS last_name, CAST(NULL AS STRING) AS first_name,"
+        " 'A@b.example' AS email, 'null' AS city, 12 AS customer_id"
+    ).write.parquet(path)
+    loaded = load_parquet(spark, path)
+    assert loaded.columns == RAW_CUSTOMERS.columns
+    assert loaded.first().asDict() == {
+        "customer_id": "12",
+        "city": "null",
+        "email": "A@b.example",
+        "first_name": None,
+        "last_name": "B ",
+        "signup_date": dt.date(2026, 1, 2),
+    }
