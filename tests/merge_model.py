@@ -8,7 +8,12 @@ class Conflict(Exception):
     pass
 
 
-def merge_batch(table, batch, keys, values):
+def _greatest(changes, values):
+    """The change of greatest values, compared in order; None is least."""
+    return max(changes, key=lambda c: [(c[v] is not None, c[v] if c[v] is not None else 0) for v in values])
+
+
+def merge_batch(table, batch, keys, values, clashes_fail=True):
     """table: list of dicts; batch: list of change dicts (already cleaned)."""
     present = {tuple(r[k] for k in keys) for r in table}
     deletes, updates = set(), defaultdict(list)
@@ -21,7 +26,7 @@ def merge_batch(table, batch, keys, values):
         elif c["_action"] == "INSERT" and c["_is_update"]:
             updates[key].append(c)
     for key, ups in updates.items():
-        if len(ups) > 1 or key in deletes:
+        if clashes_fail and (len(ups) > 1 or key in deletes):
             raise Conflict(key)
     out = []
     for r in table:
@@ -29,7 +34,7 @@ def merge_batch(table, batch, keys, values):
         if key in deletes:
             continue
         if key in updates:
-            r = {**r, **{v: updates[key][0][v] for v in values}}
+            r = {**r, **{v: _greatest(updates[key], values)[v] for v in values}}
         out.append(r)
     for c in batch:
         key = tuple(c[k] for k in keys)
@@ -38,9 +43,9 @@ def merge_batch(table, batch, keys, values):
     return out
 
 
-def replay(changes, keys, values, upto=None):
+def replay(changes, keys, values, upto=None, clashes_fail=True):
     table = []
     versions = sorted({c["_version"] for c in changes if upto is None or c["_version"] <= upto})
     for v in versions:
-        table = merge_batch(table, [c for c in changes if c["_version"] == v], keys, values)
+        table = merge_batch(table, [c for c in changes if c["_version"] == v], keys, values, clashes_fail)
     return table

@@ -1,7 +1,7 @@
 import datetime as dt
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -14,7 +14,7 @@ from cartwheel.operators.changes import (
     state_as_of,
 )
 from cartwheel.operators.clean import DEFAULT_AS_OF, clean_order_items, clean_orders
-from cartwheel.plans.staging import ITEM_KEYS, ITEM_VALUES, ORDER_KEYS, ORDER_VALUES
+from cartwheel.plans.staging import ITEM_KEYS, ITEM_VALUES, ORDER_KEYS, ORDER_VALUES, staged_items
 from cartwheel.sources.tables import read_table
 from merge_model import Conflict, replay
 
@@ -90,6 +90,30 @@ def test_conflicting_changes_fail(spark, changes):
         replay_changes(log, ["k"], ["v"]).collect()
 
 
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.deferred(lambda: st.lists(change_row, min_size=1, max_size=14)))
+@example([(1, 10, "INSERT", False, 1), (1, 20, "INSERT", False, 1), (1, 11, "INSERT", True, 2), (1, 21, "INSERT", True, 2)])
+@example([(1, 10, "INSERT", False, 1), (1, 20, "INSERT", False, 1), (1, 11, "INSERT", True, 2), (1, 20, "DELETE", False, 2)])
+def test_clashing_changes_of_repeated_keys_apply(spark, changes):
+    dicts = [dict(zip(["k", "v", "_action", "_is_update", "_version"], c)) for c in changes]
+    log = spark.createDataFrame(changes, CHANGE_SCHEMA)
+    expected = sorted(((r["k"], r["v"]) for r in replay(dicts, ["k"], ["v"], clashes_fail=False)), key=repr)
+    assert rows_of(replay_changes(log, ["k"], ["v"], clashes_fail=False), ["k", "v"]) == expected
+    table = spark.createDataFrame([], KV_SCHEMA)
+    for version in sorted({c[4] for c in changes}):
+        table = apply_changes(table, log.where(F.col("_version") == version), ["k"], ["v"], clashes_fail=False)
+    assert rows_of(table, ["k", "v"]) == expected
+
+
+def test_staged_items_of_an_order_that_lists_a_product_twice(spark, tmp_path):
+    # Made up for the test: both lines of the product are corrected in version 2.
+    lines = [("O1", "P1", 1, 1, "INSERT", False, 1, 1), ("O1", "P1", 2, 1, "INSERT", False, 1, 2)]
+    lines += [("O1", "P1", 3, 1, "INSERT", True, 2, 1), ("O1", "P1", 4, 1, "INSERT", True, 2, 2)]
+    schema = "order_id string, product_id string, quantity bigint, unit_price int, _action string, _is_update boolean, _version bigint, _row_id bigint"
+    spark.createDataFrame(lines, schema).write.parquet(f"{tmp_path}/line_changes.parquet")
+    assert [r["quantity"] for r in staged_items(spark, str(tmp_path)).collect()] == [4, 4]
+
+
 def test_two_deletes_of_one_row_do_not_conflict(spark):
     target = spark.createDataFrame([(1, 10)], KV_SCHEMA)
     batch = spark.createDataFrame([(1, 10, "DELETE", False, 2), (1, 10, "DELETE", False, 2)], CHANGE_SCHEMA)
