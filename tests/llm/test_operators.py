@@ -216,3 +216,17 @@ def test_neighbours(spark):
 )
 def test_empty_table(nothing, operator):
     assert operator(nothing).count() == 0
+
+
+def test_secrets_are_sought_in_every_word(spark):
+    # Made up for the test: short secrets, also in a line without a digit.
+    labelled = ("the door code [ k9x2z ] was sent", "the door code [ QWX ] was sent", "we sent the plain words in a line")
+    text = "plain words\nthe gate code a7b3c was lost\nthe gate code ABX was lost"
+    row = pii.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), labelled).first()
+    at = [text.index(secret) for secret in ("a7b3c", "ABX")]
+    assert row.spans == f"secret:{at[0]}:{at[0] + 5},secret:{at[1]}:{at[1] + 3}"
+
+
+def test_shape_codes_hold_the_shape():
+    for word in ["a", "plain", "Title", "I", "UPPER", "word,", "token", "Key.", "x=", "end:", "ab:,", "a1", "\u00e9t\u00e9", "longerthantwelve", "...", "it's"]:
+        assert pii.shape_code(word) == sum(int(seen) << k for k, seen in enumerate(pii.shape(word)))
