@@ -76,6 +76,19 @@ def test_similar_lines_are_found_like_by_brute_force(spark, common):
     assert kept == set(group)
 
 
+def test_long_similar_lines_meet_by_few_keys(spark):
+    """Made-up lines of 7 to 60 words, each also with every ninth word changed."""
+    word = lambda n: "".join(chr(97 + int(d)) for d in str(n * 7919 + 10007)) + "en" * (n % 3)
+    texts = []
+    for n in range(7, 61):
+        words = [word(100 * n + i) for i in range(n)]
+        texts += [" ".join(words), " ".join("other" if i % 9 == 4 else w for i, w in enumerate(words))]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in lines.dedupe_lines(df).where("n_removed = 0").collect()} == set(range(0, len(texts), 2))
+    keys = df.where("size(split(text, ' ')) > 10").select(F.size(lines.block_keys(F.col("text"))).alias("n"))
+    assert keys.agg(F.max("n")).first()[0] <= lines.SKETCH
+
+
 def test_near_duplicates(corpus):
     classes = {r.doc_id: r.class_id for r in minhash.duplicate_classes(corpus).collect()}
     assert classes[0] == classes[1] == classes[2] == 0
